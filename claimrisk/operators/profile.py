@@ -144,12 +144,20 @@ def cardinality(df: DataFrame, columns: Sequence[str], high: int = 100, array_co
             .withColumn("high_cardinality", F.col("n_distinct") > high))
 
 
-def approx_cardinality(df: DataFrame, columns: Sequence[str], high: int = 100, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts per column (relative error about ``rsd``), one pass."""
-    wide = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"{c}__n_distinct") for c in columns])
-    rows = _rows_from_wide(wide, columns, ["n_distinct"])
-    return rows.select("column_name", F.col("n_distinct").cast("bigint").alias("n_distinct"),
-                       (F.col("n_distinct") > high).alias("high_cardinality"))
+def approx_cardinality(df: DataFrame, columns: Sequence[str], high: int = 100, rsd: float = 0.01,
+                       array_col: str | None = None) -> DataFrame:
+    """HyperLogLog++ distinct counts per column (relative error about ``rsd``).
+
+    Values are unpivoted and counted with one sketch per column group, so the sketches of
+    many columns never share one aggregation row.
+    """
+    values = F.col(array_col) if array_col else F.array(*[F.col(c) for c in columns])
+    counts = (df.select(F.posexplode(values).alias("pos", "value"))
+              .groupBy("pos").agg(F.approx_count_distinct("value", rsd).alias("n_distinct")))
+    names = df.sparkSession.createDataFrame(list(enumerate(columns)), "pos int, column_name string")
+    return (names.join(counts, on="pos", how="left")
+            .select("column_name", F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"))
+            .withColumn("high_cardinality", F.col("n_distinct") > high))
 
 
 def histogram(df: DataFrame, value: str, bins: int = 50, by: Sequence[str] = ()) -> DataFrame:

@@ -271,7 +271,7 @@ ERROR_HISTOGRAMS_SQL = f"""
 WITH l AS (SELECT model, 'residual' AS measure, residual AS x FROM ({ERRORS_SQL}) WHERE split = 'test'
            UNION ALL SELECT model, 'pct_error', pct_error FROM ({ERRORS_SQL}) WHERE split = 'test'
            UNION ALL SELECT model, 'abs_error', abs_error FROM ({ERRORS_SQL}) WHERE split = 'test'),
-v AS (SELECT * FROM l WHERE x IS NOT NULL AND NOT isnan(x)),
+v AS (SELECT * FROM l WHERE x IS NOT NULL AND NOT lower(CAST(x AS VARCHAR)) LIKE '%nan'),
 b AS (SELECT model, measure, CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
              CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM v GROUP BY ALL),
 w AS (SELECT model, measure, lo, (hi - lo) / 50.0 AS width FROM b),

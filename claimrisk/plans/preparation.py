@@ -149,7 +149,7 @@ FROM claim_records GROUP BY id
 
 LOG_TARGET_SQL = f"SELECT id, loss, ln(1 + loss) AS log_loss FROM ({VALID_CLAIMS_SQL})"
 
-_CONT_NULLED = ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" for c in CONT_COLUMNS)
+_CONT_NULLED = ", ".join(f"CASE WHEN lower(CAST({c} AS VARCHAR)) LIKE '%nan' THEN NULL ELSE {c} END" for c in CONT_COLUMNS)
 FEATURE_SELECTION_SQL = (
     "SELECT id, [" + ", ".join(CAT_COLUMNS) + "] AS cat_values, [" + _CONT_NULLED
     + "] AS cont_values, ln(1 + loss) AS log_loss FROM (" + VALID_CLAIMS_SQL + ")")
@@ -169,7 +169,7 @@ FROM ({SPLIT_SQL}) GROUP BY split
 """
 
 STANDARDIZE_FEATURE_SQL = f"""
-WITH s AS (SELECT id, split, CASE WHEN isnan(cont1) THEN NULL ELSE cont1 END AS cont1 FROM ({SPLIT_SQL})),
+WITH s AS (SELECT id, split, CASE WHEN lower(CAST(cont1 AS VARCHAR)) LIKE '%nan' THEN NULL ELSE cont1 END AS cont1 FROM ({SPLIT_SQL})),
 f AS (SELECT avg(cont1) AS m, CASE WHEN stddev_pop(cont1) = 0 THEN 1.0 ELSE stddev_pop(cont1) END AS sd
       FROM s WHERE split = 'train')
 SELECT id, split, cont1, (cont1 - m) / sd AS cont1_scaled FROM s, f
@@ -178,7 +178,7 @@ SELECT id, split, cont1, (cont1 - m) / sd AS cont1_scaled FROM s, f
 _INTAKE_DISTINCT = "SELECT * FROM claim_intake QUALIFY row_number() OVER (PARTITION BY intake_id) = 1"
 ALIGN_FEATURES_SQL = (
     "SELECT intake_id, [" + ", ".join(CAT_COLUMNS) + "] AS cat_values, ["
-    + ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if c in INTAKE_CONT_COLUMNS else "0.0"
+    + ", ".join(f"CASE WHEN lower(CAST({c} AS VARCHAR)) LIKE '%nan' THEN NULL ELSE {c} END" if c in INTAKE_CONT_COLUMNS else "0.0"
                 for c in CONT_COLUMNS)
     + "] AS cont_values FROM (" + _INTAKE_DISTINCT + ")")
 
@@ -205,14 +205,19 @@ ENCODING_WIDTH_SQL = "SELECT 130::BIGINT AS label_columns, (14 + " + " + ".join(
     f"greatest(count(DISTINCT {c}) - 1, 0)" for c in CAT_COLUMNS) + ")::BIGINT AS onehot_columns, (14 + " + " + ".join(
     f"greatest(count(DISTINCT {c}) - 1, 0)" for c in CAT_COLUMNS) + ") / 130.0 AS ratio FROM (" + VALID_CLAIMS_SQL + ")"
 
-ONE_HOT_ENCODE_SQL = "\nUNION ALL\n".join(
-    f"SELECT id, '{c}' AS column_name, {c} AS level, 1 AS indicator FROM ({VALID_CLAIMS_SQL}) "
-    f"WHERE {c} IS NOT NULL AND {c} <> (SELECT min({c}) FROM ({VALID_CLAIMS_SQL}))" for c in CAT_COLUMNS)
+ONE_HOT_ENCODE_SQL = (
+    "WITH v AS (" + VALID_CLAIMS_SQL + "), "
+    "u AS (SELECT id, unnest(range(1, 117)) AS pos, unnest([" + ", ".join(CAT_COLUMNS) + "]) AS level FROM v), "
+    "f AS (SELECT pos, min(level) AS first_level FROM u WHERE level IS NOT NULL GROUP BY pos) "
+    "SELECT id, 'cat' || u.pos AS column_name, level, 1 AS indicator FROM u JOIN f USING (pos) "
+    "WHERE level IS NOT NULL AND level <> first_level")
 
 LABEL_ENCODE_SQL = (
-    "WITH vocab AS (" + FIT_VOCABULARY_SQL + "), i AS (" + _INTAKE_DISTINCT + ") SELECT intake_id, ["
-    + ", ".join(f"coalesce((SELECT code FROM vocab WHERE column_name = '{c}' AND value = coalesce(i.{c}, 'nan')), 0)"
-                for c in CAT_COLUMNS) + "] AS cat_codes FROM i")
+    "WITH vocab AS (" + FIT_VOCABULARY_SQL + "), i AS (" + _INTAKE_DISTINCT + "), "
+    "u AS (SELECT intake_id, unnest(range(1, 117)) AS pos, unnest([" + ", ".join(CAT_COLUMNS) + "]) AS val FROM i) "
+    "SELECT intake_id, list(coalesce(v.code, 0) ORDER BY u.pos)::INTEGER[] AS cat_codes "
+    "FROM u LEFT JOIN vocab v ON v.column_name = 'cat' || u.pos AND v.value = coalesce(u.val, 'nan') "
+    "GROUP BY intake_id")
 
 FEATURE_ROLES_SQL = """
 SELECT column_name, ordinal_position::INTEGER AS position,

@@ -54,6 +54,21 @@ def box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.box_stats(records(spark, tables_dir), NUMERIC_PROFILE_COLUMNS)
 
 
+def _distinct_counts(df: DataFrame, names: list[str], cast: str) -> DataFrame:
+    """(column_name, n_distinct) of non-missing values, by unpivoting into (position, value)
+    pairs deduplicated with partial aggregation (no per-column distinct aggregate)."""
+    if not names:
+        return df.sparkSession.createDataFrame([], "column_name string, n_distinct bigint")
+    def present(n):
+        c = F.col(f"`{n}`").cast(cast)
+        return F.when(finite(c), c) if cast == "double" else c
+    label = F.array(*[F.lit(n) for n in names])
+    return (df.select(F.posexplode(F.array(*[present(n) for n in names])).alias("pos", "v"))
+            .filter(F.col("v").isNotNull()).distinct()
+            .groupBy("pos").agg(F.count(F.lit(1)).alias("n_distinct"))
+            .select(F.element_at(label, F.col("pos") + 1).alias("column_name"), "n_distinct"))
+
+
 def column_profile(df: DataFrame, key: str = "id", target: str = "loss", group: str = "portfolio",
                    high: int = 100) -> DataFrame:
     """One row per column: role, rows, missing (NULL or NaN), distinct non-missing values,
@@ -72,49 +87,25 @@ def column_profile(df: DataFrame, key: str = "id", target: str = "loss", group:
         else:
             roles[f.name] = "numeric"
     measured = [f.name for f in fields if roles[f.name] in ("numeric", "target")]
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for f in fields:
-        c = F.col(f"`{f.name}`")
-        is_double = f.dataType.simpleString() in ("double", "float")
-        aggs.append(F.count_if(c.isNull() | (F.isnan(c) if is_double else F.lit(False))).alias(f"{f.name}__missing"))
-        if f.name in measured:
-            v = (F.when(finite(c), c) if is_double else c).cast("double")
-            aggs += [F.avg(v).alias(f"{f.name}__mean"),
-                     F.when(F.count(v) >= 2, F.stddev_samp(v)).alias(f"{f.name}__std"),
-                     F.min(v).alias(f"{f.name}__min"), F.max(v).alias(f"{f.name}__max"),
-                     skewness_corrected(v).alias(f"{f.name}__skewness")]
-    # Distinct non-missing values of every column in one pass: each row is unpivoted into
-    # (position, text value, numeric value) and the triples are deduplicated with partial
-    # aggregation, instead of one distinct aggregate per column.
-    cells = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("pos"),
-                 (F.col(f"`{f.name}`").cast("string") if f.dataType.simpleString() == "string"
-                  else F.lit(None).cast("string")).alias("s"),
-                 (F.when(finite(f"`{f.name}`"), F.col(f"`{f.name}`").cast("double"))
-                  if f.dataType.simpleString() != "string" else F.lit(None).cast("double")).alias("d"))
-        for i, f in enumerate(fields)]))
-    distinct = (df.select(cells.alias("_c")).select("_c.*")
-                .filter(F.col("s").isNotNull() | F.col("d").isNotNull()).distinct()
-                .groupBy("pos").agg(F.count(F.lit(1)).alias("n_distinct")))
-    distinct_map = distinct.agg(F.map_from_entries(F.collect_list(F.struct("pos", "n_distinct")))).scalar()
-    aggs += [F.coalesce(F.try_element_at(distinct_map, F.lit(i)), F.lit(0)).alias(f"{f.name}__n_distinct")
-             for i, f in enumerate(fields)]
-    wide = df.agg(*aggs)
-    null = F.lit(None).cast("double")
-    rows = []
-    for f in fields:
-        role = roles[f.name]
-        stat = (lambda s: F.col(f"`{f.name}__{s}`")) if f.name in measured else (lambda s: null)
-        rows.append(F.struct(
-            F.lit(f.name).alias("column_name"), F.lit(role).alias("role"), F.col("__rows").alias("n_rows"),
-            F.col(f"`{f.name}__missing`").alias("missing"),
-            F.bround(F.lit(100.0) * F.col(f"`{f.name}__missing`") / F.col("__rows"), 2).alias("missing_pct"),
-            F.col(f"`{f.name}__n_distinct`").alias("n_distinct"),
-            stat("mean").alias("mean"), stat("std").alias("std"), stat("min").alias("min"),
-            stat("max").alias("max"), stat("skewness").alias("skewness"),
-            (F.lit(role in ("categorical", "group")) & (F.col(f"`{f.name}__n_distinct`") > high))
-            .alias("high_cardinality")))
-    return wide.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
+    order = df.sparkSession.createDataFrame(
+        [(f.name, i, roles[f.name]) for i, f in enumerate(fields)], "column_name string, _pos int, role string")
+    missing = profile.missing_counts(df).select(F.col("Column").alias("column_name"), F.col("Missing").alias("missing"),
+                                                "n_rows")
+    moments = profile.moment_summary(df, measured).drop("count")
+    strings = [f.name for f in fields if f.dataType.simpleString() == "string"]
+    floats = [f.name for f in fields if f.dataType.simpleString() in ("double", "float")]
+    integers = [f.name for f in fields if f.name not in strings and f.name not in floats]
+    distinct = (_distinct_counts(df, strings, "string").unionByName(_distinct_counts(df, floats, "double"))
+                .unionByName(_distinct_counts(df, integers, "bigint")))
+    out = (order.join(missing, "column_name", "left").join(distinct, "column_name", "left")
+           .join(moments, "column_name", "left"))
+    return out.orderBy("_pos").select(
+        "column_name", "role", "n_rows", "missing",
+        F.bround(F.lit(100.0) * F.col("missing") / F.col("n_rows"), 2).alias("missing_pct"),
+        F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"),
+        "mean", "std", "min", "max", "skewness",
+        (F.col("role").isin("categorical", "group") & (F.coalesce("n_distinct", F.lit(0)) > high))
+        .alias("high_cardinality"))
 
 
 def claims_exploration(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -142,7 +133,7 @@ def _union(template: str, cols) -> str:
 
 
 def _missing(c: str) -> str:
-    return f"{c} IS NULL OR isnan({c})" if c in _DOUBLE_COLS else f"{c} IS NULL"
+    return f"{c} IS NULL OR lower(CAST({c} AS VARCHAR)) LIKE '%nan'" if c in _DOUBLE_COLS else f"{c} IS NULL"
 
 
 TABLE_OVERVIEW_SQL = """
@@ -159,13 +150,15 @@ NUMERIC_SUMMARY_SQL = _union(
     "SELECT '{c}' AS column_name, count(x)::BIGINT AS count, avg(x) AS mean, "
     "CASE WHEN count(x) >= 2 THEN stddev_samp(x) END AS std, min(x) AS min, "
     "quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS p75, max(x) AS max "
-    "FROM (SELECT CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS x FROM claim_records)", _NUM_COLS)
+    "FROM (SELECT CASE WHEN lower(CAST({c} AS VARCHAR)) LIKE '%nan' THEN NULL ELSE {c} END AS x FROM claim_records)", _NUM_COLS)
 
 SKEW_PROFILE_SQL = _union(
     "SELECT '{c}' AS column_name, n, s AS skewness, CASE WHEN s IS NULL THEN NULL WHEN s > 1 THEN 'right-skewed' "
     "WHEN s < -1 THEN 'left-skewed' ELSE 'symmetric' END AS shape FROM ("
     "SELECT count(x)::BIGINT AS n, CASE WHEN count(x) < 3 THEN NULL WHEN min(x) = max(x) THEN 0.0 "
-    "ELSE skewness(x) END AS s FROM (SELECT CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS x FROM claim_records))",
+    "ELSE sqrt(count(x) * (count(x) - 1)) / (count(x) - 2) * avg(power(x - m, 3)) / power(avg(power(x - m, 2)), 1.5) "
+    "END AS s FROM (SELECT x, avg(x) OVER () AS m FROM (SELECT CASE WHEN lower(CAST({c} AS VARCHAR)) LIKE '%nan' "
+    "THEN NULL ELSE {c} END AS x FROM claim_records)))",
     _NUM_COLS)
 
 MISSING_REPORT_SQL = "SELECT * FROM (" + "\nUNION ALL\n".join(
@@ -178,7 +171,7 @@ CARDINALITY_REPORT_SQL = _union(
     "AS high_cardinality FROM claim_records", CAT_COLUMNS)
 
 VALUE_HISTOGRAM_SQL = """
-WITH v AS (SELECT loss AS x FROM claim_records WHERE loss IS NOT NULL AND NOT isnan(loss)),
+WITH v AS (SELECT loss AS x FROM claim_records WHERE loss IS NOT NULL AND NOT lower(CAST(loss AS VARCHAR)) LIKE '%nan'),
 b AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
              CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM v),
 w AS (SELECT lo, (hi - lo) / 50.0 AS width FROM b),
@@ -191,11 +184,11 @@ FROM g CROSS JOIN w LEFT JOIN c ON c.bin = g.bin
 
 BOX_STATS_SQL = _union(
     "SELECT '{c}' AS column_name, q1, med AS median, q3, q3 - q1 AS iqr, "
-    "(SELECT min({c}) FROM claim_records WHERE {c} >= q1 - 1.5 * (q3 - q1) AND NOT isnan({c})) AS lower_whisker, "
-    "(SELECT max({c}) FROM claim_records WHERE {c} <= q3 + 1.5 * (q3 - q1) AND NOT isnan({c})) AS upper_whisker, "
-    "(SELECT count(*) FROM claim_records WHERE {c} < q1 - 1.5 * (q3 - q1) AND NOT isnan({c}))::BIGINT "
+    "(SELECT min({c}) FROM claim_records WHERE {c} >= q1 - 1.5 * (q3 - q1) AND NOT lower(CAST({c} AS VARCHAR)) LIKE '%nan') AS lower_whisker, "
+    "(SELECT max({c}) FROM claim_records WHERE {c} <= q3 + 1.5 * (q3 - q1) AND NOT lower(CAST({c} AS VARCHAR)) LIKE '%nan') AS upper_whisker, "
+    "(SELECT count(*) FROM claim_records WHERE {c} < q1 - 1.5 * (q3 - q1) AND NOT lower(CAST({c} AS VARCHAR)) LIKE '%nan')::BIGINT "
     "AS outliers_low, "
-    "(SELECT count(*) FROM claim_records WHERE {c} > q3 + 1.5 * (q3 - q1) AND NOT isnan({c}))::BIGINT "
+    "(SELECT count(*) FROM claim_records WHERE {c} > q3 + 1.5 * (q3 - q1) AND NOT lower(CAST({c} AS VARCHAR)) LIKE '%nan')::BIGINT "
     "AS outliers_high "
     "FROM (SELECT quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS med, quantile_cont({c}, 0.75) AS q3 "
-    "FROM claim_records WHERE NOT isnan({c}))", _NUM_COLS)
+    "FROM claim_records WHERE NOT lower(CAST({c} AS VARCHAR)) LIKE '%nan')", _NUM_COLS)

@@ -363,7 +363,7 @@ _ENTRY_SPLIT = f"""
 SELECT id, cont1, ln(1 + loss) AS log_loss,
        CASE WHEN row_number() OVER (ORDER BY u, id) <= ceil(count(*) OVER () / 5) THEN 'test' ELSE 'train' END AS split
 FROM (SELECT id, cont1, loss, {keyed_uniform_sql('split', 'id')} AS u FROM ({VALID_CLAIMS_SQL})
-      WHERE cont1 IS NOT NULL AND NOT isnan(cont1))
+      WHERE cont1 IS NOT NULL AND NOT lower(CAST(cont1 AS VARCHAR)) LIKE '%nan')
 """
 
 SEVERITY_RESERVE_ENTRY_SQL = f"""
