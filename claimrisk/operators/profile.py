@@ -175,8 +175,14 @@ def histogram(df: DataFrame, value: str, bins: int = 50, by: Sequence[str] = ())
         F.when(F.col("_min") == F.col("_max"), F.col("_min") - 0.5).otherwise(F.col("_min")).alias("_lo"),
         F.when(F.col("_min") == F.col("_max"), F.col("_max") + 0.5).otherwise(F.col("_max")).alias("_hi"),
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
-    binned = (data.join(F.broadcast(bounds), on=by) if by else
-              data.select("_x", *[bounds.select(c).scalar().alias(c) for c in ("_lo", "_w")]))
+    if by:
+        binned = data.join(F.broadcast(bounds), on=by)
+    else:
+        # One group: its bounds are a one-row summary, fixed once for the plan.
+        b = bounds.first()
+        binned = data.select("_x", F.lit(b["_lo"]).alias("_lo"), F.lit(b["_w"]).alias("_w"))
+        bounds = bounds.sparkSession.createDataFrame([(b["_lo"], b["_w"])], "_lo double, _w double") \
+            if b["_lo"] is not None else bounds
     idx = F.least(F.floor((F.col("_x") - F.col("_lo")) / F.col("_w")).cast("int"), F.lit(bins - 1))
     counts = binned.groupBy(*by, idx.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     grid = bounds.select(*by, "_lo", "_w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))

@@ -66,7 +66,8 @@ def simulate_loss_draws(portfolio: DataFrame, mu, sigma, trials: int = 10_000, s
     """
     if n_claims is None:
         n_claims = portfolio.count()
-    parts = max(1, min(math.ceil(n_claims * trials / DRAWS_PER_TASK), 100_000))
+    floor = portfolio.sparkSession.sparkContext.defaultParallelism
+    parts = max(floor, min(math.ceil(n_claims * trials / DRAWS_PER_TASK), 100_000))
     spread = portfolio.select(key, "pred_log", *keep).repartition(parts, key)
     digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit("mc"), F.col("trial").cast("string"),
                                F.col(key).cast("string")))

@@ -57,9 +57,9 @@ def portfolio_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def simulate_loss_draws(spark: SparkSession, tables_dir: str, trials: int = 10_000, n: int = 1000) -> DataFrame:
     """Draws of every sampled candidate test claim in each of ``trials`` trials."""
     e = score_errors(spark, tables_dir)
-    model = _candidate_error_model(e)
+    model = _candidate_error_model(e).first()
     portfolio = R.sample_claims(e, n=n)
-    return R.simulate_loss_draws(portfolio, model.select("mu").scalar(), model.select("sigma").scalar(), trials)
+    return R.simulate_loss_draws(portfolio, model["mu"], model["sigma"], trials)
 
 
 def trial_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,7 +131,8 @@ def portfolio_risk_simulation(spark: SparkSession, tables_dir: str, trials: int
     model = _candidate_error_model(e)
     model.write.mode("overwrite").parquet(f"{out}/error_model")
     model = spark.read.parquet(f"{out}/error_model")
-    mu, sigma = model.select("mu").scalar(), model.select("sigma").scalar()
+    params = model.first()
+    mu, sigma = params["mu"], params["sigma"]
     portfolio = R.sample_claims(e, n=n)
     portfolio.write.mode("overwrite").parquet(f"{out}/portfolio")
     portfolio = spark.read.parquet(f"{out}/portfolio")
@@ -195,14 +196,13 @@ def portfolio_tail_risk(spark: SparkSession, tables_dir: str, trials: int = 1000
     """Simulated VaR, TVaR and buffer of every portfolio's candidate test claims, each
     portfolio its own book (NULL portfolio included)."""
     e = score_errors(spark, tables_dir)
-    model = _candidate_error_model(e)
+    model = _candidate_error_model(e).first()
     claims = (e.filter((F.col("model") == CANDIDATE) & (F.col("split") == "test"))
               .join(claim_portfolios(spark, tables_dir), on="claim_id", how="inner")
               .select("claim_id", "portfolio", "pred_log", "pred"))
     points = claims.groupBy("portfolio").agg(F.count(F.lit(1)).alias("n_claims"),
                                              F.sum("pred").alias("point_estimate"))
-    draws = R.simulate_loss_draws(claims, model.select("mu").scalar(), model.select("sigma").scalar(), trials,
-                                  keep=["portfolio"])
+    draws = R.simulate_loss_draws(claims, model["mu"], model["sigma"], trials, keep=["portfolio"])
     totals = R.trial_totals(draws, by=["portfolio"])
     tail = R.tail_value_at_risk(totals, levels, by=["portfolio"])
     return (tail.join(points, on="portfolio", how="left")
@@ -216,22 +216,24 @@ def severity_reserve_entry(spark: SparkSession, tables_dir: str, trials: int = 1
     """How much to reserve for the test portfolio: a one-feature log-linear model of claim
     size on cont1, its Normal error model, simulated trial totals, and per level VaR, TVaR
     and the capital buffer over the point estimate."""
-    pos = CONT_COLUMNS.index("cont1")
-    v = valid(spark, tables_dir).select("id", F.col("cont_values")[pos].alias("cont1"), "loss").filter(
-        F.col("cont1").isNotNull())
+    from claimrisk.operators.validation import loss_is_valid
+    from claimrisk.sources.tables import nan_to_null
+    v = (records(spark, tables_dir).filter(loss_is_valid())
+         .select("id", nan_to_null("cont1").alias("cont1"), "loss")
+         .filter(F.col("cont1").isNotNull()).dropDuplicates(["id"]))
     s = train_test_split(v, "id").withColumn("log_loss", F.log1p("loss"))
+    # Model parameters are one-row summaries: bring them to the driver once.
     fit = s.filter(F.col("split") == "train").agg(F.regr_slope("log_loss", "cont1").alias("b"),
-                                                   F.regr_intercept("log_loss", "cont1").alias("a"))
-    a, b = fit.select("a").scalar(), fit.select("b").scalar()
-    test = s.filter(F.col("split") == "test").select(F.col("id").alias("claim_id"), "log_loss",
-                                                      (a + b * F.col("cont1")).alias("pred_log"))
+                                                   F.regr_intercept("log_loss", "cont1").alias("a")).first()
+    test = s.filter(F.col("split") == "test").select(
+        F.col("id").alias("claim_id"), "log_loss", (F.lit(fit["a"]) + F.lit(fit["b"]) * F.col("cont1")).alias("pred_log"))
     err = test.agg(F.avg(F.col("log_loss") - F.col("pred_log")).alias("mu"),
                    F.stddev_pop(F.col("log_loss") - F.col("pred_log")).alias("sigma"),
-                   F.sum(F.expm1("pred_log")).alias("point"))
-    draws = R.simulate_loss_draws(test, err.select("mu").scalar(), err.select("sigma").scalar(), trials)
+                   F.sum(F.expm1("pred_log")).alias("point"), F.count(F.lit(1)).alias("n")).first()
+    draws = R.simulate_loss_draws(test, err["mu"], err["sigma"], trials, n_claims=err["n"])
     totals = R.trial_totals(draws, by=()).withColumn("run", F.lit(1))
     tail = R.tail_value_at_risk(totals, levels, by=["run"])
-    point = err.select("point").scalar()
+    point = F.lit(err["point"])
     return tail.select("level", "var", "tvar", (F.col("var") - point).alias("buffer"),
                        (F.lit(100.0) * (F.col("var") - point) / point).alias("buffer_pct"))
 

@@ -100,7 +100,7 @@ def test_exact_test_count():
 
 
 def _scored(spark):
-    rows = [(i + 1, "m", "test", a, math.log1p(p))
+    rows = [(i + 1, "m", "test", float(a), math.log1p(p))
             for i, (a, p) in enumerate(zip([100, 1000, 2000, 5000, 20000], [100, 1200, 1000, 8000, 8000]))]
     return E.prediction_errors(spark.createDataFrame(rows, "claim_id long, model string, split string, actual double, "
                                                            "pred_log double"))
@@ -117,7 +117,9 @@ def test_regression_metrics_and_residuals(spark):
 
 
 def test_error_bands(spark):
-    e = _scored(spark)
+    errs = [(a, abs(a - p)) for a, p in zip([100, 1000, 2000, 5000, 20000], [100, 1200, 1000, 8000, 8000])]
+    e = spark.createDataFrame([("m", "test", float(a), float(err), 100.0 * err / a) for a, err in errs],
+                              "model string, split string, actual double, abs_error double, pct_error double")
     abs_counts = [r["count"] for r in E.abs_error_bands(e).orderBy("band_order").collect()]
     assert abs_counts == [2, 0, 1, 0, 1]
     pct_counts = [r["count"] for r in E.pct_error_bands(e).orderBy("band_order").collect()]
