@@ -68,7 +68,10 @@ def simulate_loss_draws(portfolio: DataFrame, mu, sigma, trials: int = 10_000, s
         n_claims = portfolio.count()
     floor = portfolio.sparkSession.sparkContext.defaultParallelism
     parts = max(floor, min(math.ceil(n_claims * trials / DRAWS_PER_TASK), 100_000))
-    spread = portfolio.select(key, "pred_log", *keep).repartition(parts, key)
+    # An explicit exchange with a fixed partition count: AQE never coalesces it, and the
+    # hashed key keeps the optimizer from treating an upstream partitioning by the same key
+    # (often a handful of rows after a dedup) as good enough.
+    spread = portfolio.select(key, "pred_log", *keep).repartition(parts, F.xxhash64(key))
     digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit("mc"), F.col("trial").cast("string"),
                                F.col(key).cast("string")))
     z = normal_from_digest(digest)
@@ -81,9 +84,10 @@ def simulate_loss_draws(portfolio: DataFrame, mu, sigma, trials: int = 10_000, s
 def distinct_draws(draws: DataFrame) -> DataFrame:
     """Draws with exact repeats of (run_id, trial, claim_id) counted once.
 
-    Partitioned by (run_id, trial), which also serves the per-trial totals.
+    Deduplication and the later per-trial sums are both partial aggregations, so a run or
+    a trial holding most of the draws is combined inside each task before any shuffle.
     """
-    return draws.repartition("run_id", "trial").dropDuplicates(["run_id", "trial", "claim_id"])
+    return draws.dropDuplicates(["run_id", "trial", "claim_id"])
 
 
 def trial_totals(draws: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFrame:
@@ -92,6 +96,17 @@ def trial_totals(draws: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFrame
                                            F.coalesce(F.sum("loss"), F.lit(0.0)).alias("total"))
 
 
+def materialize_totals(totals: DataFrame) -> DataFrame:
+    """Checkpoint a table of trial totals (one row per trial) to the shared checkpoint folder.
+
+    Every tail measure reads the totals more than once; without this each read would
+    regenerate all the draws behind them.
+    """
+    from claimrisk.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(totals.sparkSession)
+    return totals.checkpoint(eager=True)
+
+
 def loss_distribution(totals: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFrame:
     """trials, mean, median, population std, min, max and range of the trial totals."""
     t = F.col("total")
@@ -150,7 +165,9 @@ def draw_intervals(draws: DataFrame, lo: float = 0.05, hi: float = 0.95,
                    by: Sequence[str] = ("run_id", "claim_id")) -> DataFrame:
     """Per claim: n_draws and the lo/hi quantiles of its draws (a claim's draws are bounded
     by the trial count)."""
-    q = draws.filter(F.col("loss").isNotNull()).groupBy(*by).agg(
+    # Grouping also by the hash that spread the claims (functionally dependent on claim_id)
+    # lets simulated draws be summarised in the tasks that generated them, with no shuffle.
+    q = draws.filter(F.col("loss").isNotNull()).groupBy(F.xxhash64("claim_id").alias("_part"), *by).agg(
         F.count("loss").alias("n_draws"), F.percentile("loss", F.array(F.lit(lo), F.lit(hi))).alias("_q"))
     return q.select(*by, "n_draws", F.col("_q")[0].alias("lo"), F.col("_q")[1].alias("hi"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimrisk.operators.evaluate import prediction_errors
 from claimrisk.operators.features import train_test_split
 from claimrisk.operators.validation import valid_claims
-from claimrisk.session import input_fingerprint, work_folder
+from claimrisk.session import fresh_folder, input_fingerprint, work_folder
 from claimrisk.sources.tables import read_table, table_path
 
 
@@ -30,6 +30,12 @@ def score_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def claims_work_folder(spark: SparkSession, tables_dir: str, *parts: str) -> str:
-    """Work folder for outputs derived from this folder's claim_records."""
+    """Work folder for outputs derived from this folder's claim_records (cached artifacts)."""
     tag = input_fingerprint(table_path(tables_dir, "claim_records"))
     return work_folder(spark, "claims", tag, *parts)
+
+
+def claims_run_folder(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """A fresh folder for the outputs of one run of a job on this folder's claims."""
+    tag = input_fingerprint(table_path(tables_dir, "claim_records"))
+    return fresh_folder(spark, "claims", tag, *parts)

@@ -9,7 +9,7 @@ from claimrisk.functions.keyed import keyed_uniform_sql
 from claimrisk.operators import features as feat
 from claimrisk.operators import profile
 from claimrisk.operators.validation import quarantined_claims, validate_claims, validation_counts
-from claimrisk.plans.common import claims_work_folder, records, split_valid, valid
+from claimrisk.plans.common import claims_run_folder, claims_work_folder, records, split_valid, valid
 from claimrisk.session import path_exists
 from claimrisk.schemas import CAT_COLUMNS, CONT_COLUMNS, FEATURES, INTAKE_CONT_COLUMNS
 from claimrisk.sources.tables import read_table
@@ -19,7 +19,7 @@ def claims_validation(spark: SparkSession, tables_dir: str, out_dir: str | None
     """One row per claim id with its status and repeat count; writes the valid claims, the
     quarantined claims with their reason and the row counts."""
     raw = records(spark, tables_dir)
-    out = out_dir or claims_work_folder(spark, tables_dir, "validation")
+    out = out_dir or claims_run_folder(spark, tables_dir, "validation")
     report = validate_claims(raw)
     report.write.mode("overwrite").parquet(f"{out}/report")
     report = spark.read.parquet(f"{out}/report")
@@ -103,7 +103,7 @@ def prepared_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     first if absent."""
     out = claims_work_folder(spark, tables_dir, "prepared")
     if not path_exists(spark, f"{out}/splits/_SUCCESS"):
-        claims_preparation(spark, tables_dir, out)
+        _prepare(spark, tables_dir, out)
     return spark.read.parquet(f"{out}/splits")
 
 
@@ -111,9 +111,16 @@ def claims_preparation(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Model input per valid claim: id, split, cat_codes, cont_values, log_loss.
 
     Writes the splits as a folder partitioned by split, the vocabulary, the feature
-    order and the preparation summary; returns the written splits.
+    order and the preparation summary, and returns the written splits. Without
+    ``out_dir`` the shared preparation of these inputs is used, written on first use.
     """
-    out = out_dir or claims_work_folder(spark, tables_dir, "prepared")
+    if out_dir is None:
+        return prepared_claims(spark, tables_dir).select("id", "split", "cat_codes", "cont_values", "log_loss")
+    _prepare(spark, tables_dir, out_dir)
+    return spark.read.parquet(f"{out_dir}/splits").select("id", "split", "cat_codes", "cont_values", "log_loss")
+
+
+def _prepare(spark: SparkSession, tables_dir: str, out: str) -> None:
     v = valid(spark, tables_dir)
     vocab = feat.fit_vocabulary(v)
     vocab.write.mode("overwrite").parquet(f"{out}/vocabulary")
@@ -125,7 +132,6 @@ def claims_preparation(spark: SparkSession, tables_dir: str, out_dir: str | None
     encoded = feat.label_encode(split, vocab, key="id").select(
         "id", "split", "cat_codes", "cont_values", F.log1p("loss").alias("log_loss"), "loss")
     encoded.write.mode("overwrite").partitionBy("split").parquet(f"{out}/splits")
-    return spark.read.parquet(f"{out}/splits").select("id", "split", "cat_codes", "cont_values", "log_loss")
 
 
 # Valid claims in DuckDB: one row per id, loss defined on the log scale.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimrisk.functions.stats import finite, skewness_corrected
 from claimrisk.operators import profile
-from claimrisk.plans.common import claims_work_folder, records
+from claimrisk.plans.common import claims_run_folder, records
 from claimrisk.schemas import CAT_COLUMNS, CONT_COLUMNS, NUMERIC_PROFILE_COLUMNS
 from claimrisk.sources.tables import packed_claims
 
@@ -113,7 +113,7 @@ def claims_exploration(spark: SparkSession, tables_dir: str, out_dir: str | None
     report and the loss and log-loss histograms; returns the profile as written."""
     from claimrisk.schemas import CLAIM_RECORDS_SCHEMA
     from claimrisk.sources.tables import table_path
-    out = out_dir or claims_work_folder(spark, tables_dir, "exploration")
+    out = out_dir or claims_run_folder(spark, tables_dir, "exploration")
     raw = spark.read.schema(CLAIM_RECORDS_SCHEMA).parquet(table_path(tables_dir, "claim_records"))
     column_profile(raw).write.mode("overwrite").parquet(f"{out}/column_profile")
     profile.missing_report(raw).coalesce(1).write.mode("overwrite").parquet(f"{out}/missing_report")

@@ -19,7 +19,7 @@ from claimrisk.plans.common import claims_work_folder, records, score_errors, va
 from claimrisk.plans.evaluation import ERRORS_SQL, claim_portfolios
 from claimrisk.plans.preparation import VALID_CLAIMS_SQL
 from claimrisk.schemas import CONT_COLUMNS
-from claimrisk.session import input_fingerprint, work_folder
+from claimrisk.session import fresh_folder, input_fingerprint
 from claimrisk.sources.tables import read_table, table_path
 
 CANDIDATE = "candidate"
@@ -126,7 +126,7 @@ def portfolio_risk_simulation(spark: SparkSession, tables_dir: str, trials: int
     the risk report as (metric, level, value) rows. Writes trial totals, per-claim 90%
     intervals and the nested risk report."""
     tag = input_fingerprint(table_path(tables_dir, "model_scores"))
-    out = out_dir or work_folder(spark, "risk", tag, f"portfolio_{n}_{trials}")
+    out = out_dir or fresh_folder(spark, "risk", tag, f"portfolio_{n}_{trials}")
     e = score_errors(spark, tables_dir)
     model = _candidate_error_model(e)
     model.write.mode("overwrite").parquet(f"{out}/error_model")
@@ -203,7 +203,7 @@ def portfolio_tail_risk(spark: SparkSession, tables_dir: str, trials: int = 1000
     points = claims.groupBy("portfolio").agg(F.count(F.lit(1)).alias("n_claims"),
                                              F.sum("pred").alias("point_estimate"))
     draws = R.simulate_loss_draws(claims, model["mu"], model["sigma"], trials, keep=["portfolio"])
-    totals = R.trial_totals(draws, by=["portfolio"])
+    totals = R.materialize_totals(R.trial_totals(draws, by=["portfolio"]))
     tail = R.tail_value_at_risk(totals, levels, by=["portfolio"])
     return (tail.join(points, on="portfolio", how="left")
             .select("portfolio", "level", "n_claims", "point_estimate", "var", "tvar",
@@ -231,7 +231,7 @@ def severity_reserve_entry(spark: SparkSession, tables_dir: str, trials: int = 1
                    F.stddev_pop(F.col("log_loss") - F.col("pred_log")).alias("sigma"),
                    F.sum(F.expm1("pred_log")).alias("point"), F.count(F.lit(1)).alias("n")).first()
     draws = R.simulate_loss_draws(test, err["mu"], err["sigma"], trials, n_claims=err["n"])
-    totals = R.trial_totals(draws, by=()).withColumn("run", F.lit(1))
+    totals = R.materialize_totals(R.trial_totals(draws, by=()).withColumn("run", F.lit(1)))
     tail = R.tail_value_at_risk(totals, levels, by=["run"])
     point = F.lit(err["point"])
     return tail.select("level", "var", "tvar", (F.col("var") - point).alias("buffer"),

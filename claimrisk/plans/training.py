@@ -14,7 +14,7 @@ from claimrisk.functions.stats import regression_metric_columns
 from claimrisk.operators import models as M
 from claimrisk.operators.evaluate import generalization_gap
 from claimrisk.operators.features import align_features, label_encode
-from claimrisk.plans.common import claims_work_folder, valid
+from claimrisk.plans.common import claims_run_folder, claims_work_folder, valid
 from claimrisk.plans.preparation import prepared_claims
 from claimrisk.schemas import FEATURES
 from claimrisk.session import path_exists
@@ -69,13 +69,14 @@ def fit_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def baseline_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and save the baseline, evaluate it in dollars per split, write its metrics report."""
-    b = linear_bundle(spark, tables_dir)
-    metrics = _split_metrics(b.model, prepared_claims(spark, tables_dir), "baseline")
     out = claims_work_folder(spark, tables_dir, "reports", "baseline")
-    metrics.write.mode("overwrite").parquet(f"{out}/metrics")
-    metrics = spark.read.parquet(f"{out}/metrics")
-    reports.write_reports(reports.model_reports(metrics, generalization_gap(metrics)), f"{out}/report", "model")
-    return metrics
+    if not path_exists(spark, f"{out}/report/_SUCCESS"):
+        b = linear_bundle(spark, tables_dir)
+        metrics = _split_metrics(b.model, prepared_claims(spark, tables_dir), "baseline")
+        metrics.write.mode("overwrite").parquet(f"{out}/metrics")
+        metrics = spark.read.parquet(f"{out}/metrics")
+        reports.write_reports(reports.model_reports(metrics, generalization_gap(metrics)), f"{out}/report", "model")
+    return spark.read.parquet(f"{out}/metrics")
 
 
 def fit_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,9 +95,11 @@ def feature_importance(spark: SparkSession, tables_dir: str, k: int | None = Non
 def boosted_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and save the boosted model; write importances and a report with settings, the
     comparison with the baseline (read back from its report) and the top 10 features."""
+    out = claims_work_folder(spark, tables_dir, "reports", "boosted")
+    if path_exists(spark, f"{out}/report/_SUCCESS"):
+        return spark.read.parquet(f"{out}/metrics")
     b = boosted_bundle(spark, tables_dir)
     metrics = _split_metrics(b.model, prepared_claims(spark, tables_dir), "boosted")
-    out = claims_work_folder(spark, tables_dir, "reports", "boosted")
     metrics.write.mode("overwrite").parquet(f"{out}/metrics")
     metrics = spark.read.parquet(f"{out}/metrics")
     imp = M.feature_importance(b.model, b.feature_order, spark=spark)
@@ -135,10 +138,8 @@ def score_encoded(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_submissions(bundle: ModelBundle, intake: DataFrame, keep) -> DataFrame:
     """Score raw submissions end to end: align to the training features (absent as 0),
     encode with the bundle's vocabulary (NULL as 'nan', unseen as 0) and predict."""
-    aligned = align_features(intake, keep=list(keep) + ["_key"]) if "_key" in intake.columns else \
-        align_features(intake, keep=list(keep))
-    key = keep[0]
-    return M.score_raw_claims(bundle.model, bundle.vocabulary, aligned, key=key, keep=list(keep))
+    aligned = align_features(intake, keep=list(keep))
+    return M.score_raw_claims(bundle.model, bundle.vocabulary, aligned, key=keep[0], keep=list(keep))
 
 
 def score_raw_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,7 +153,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, folder: str | None = N
     """Save the baseline with vocabulary and feature order, reload all three, and score the
     test claims with both: the prediction columns must agree."""
     from claimrisk.operators.features import train_test_split
-    folder = folder or claims_work_folder(spark, tables_dir, "roundtrip", "linear")
+    folder = folder or claims_run_folder(spark, tables_dir, "roundtrip", "linear")
     fitted = linear_bundle(spark, tables_dir)
     prepared = prepared_claims(spark, tables_dir).filter(F.col("split") == "test")
     saved = M.score(fitted.model, prepared, ["id"]).select("id", F.col("pred_log").alias("pred_log_saved"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrisk.operators import triage as U
-from claimrisk.plans.common import claims_work_folder, score_errors
+from claimrisk.plans.common import claims_run_folder, claims_work_folder, score_errors
 from claimrisk.plans.training import _split_metrics, boosted_bundle, linear_bundle, score_submissions
 from claimrisk.plans.preparation import prepared_claims
 from claimrisk.schemas import CAT_COLUMNS, INTAKE_CONT_COLUMNS
@@ -47,7 +47,7 @@ def payout_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batch_severity_scoring(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the current state of every new claim with the saved boosted model and assign a
     handling tier; writes the scored claims and the loaded model's test-split metrics."""
-    out = out_dir or claims_work_folder(spark, tables_dir, "batch_scoring")
+    out = out_dir or claims_run_folder(spark, tables_dir, "batch_scoring")
     bundle = boosted_bundle(spark, tables_dir)
     scored = _scored_current(spark, tables_dir, bundle).select(
         "claim_id", "intake_id", "portfolio", "status", "pred_log", "pred", U.tier(F.col("pred")).alias("tier"))

@@ -91,3 +91,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def fresh_folder(spark: SparkSession, *parts: str) -> str:
+    """A new, unused folder under the work folder, for outputs of one run of a job."""
+    import uuid
+    return work_folder(spark, *parts, f"run-{uuid.uuid4().hex[:12]}")

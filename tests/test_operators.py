@@ -201,3 +201,27 @@ def test_fit_linear_is_least_squares(spark):
     expect = np.linalg.lstsq(design, y, rcond=None)[0]
     got = [coef[k] for k in ["intercept", "c1", "c2", "x1", "x2", "x3"]]
     assert got == pytest.approx(list(expect), abs=1e-8)
+
+
+def test_validation_statuses_and_repeats(spark):
+    from claimrisk.operators.validation import validate_claims, valid_claims
+    from claimrisk.schemas import CLAIM_RECORDS_SCHEMA
+    base = [None] * 116
+    conts = [0.5] * 14
+
+    def row(i, loss):
+        return (i, "PF0001", *base, *conts, loss)
+    rows = [row(1, 10.0), row(1, 10.0), row(2, None), row(3, -1.0), row(4, -0.5), row(5, 0.0), row(6, -3.0)]
+    df = spark.createDataFrame(rows, CLAIM_RECORDS_SCHEMA)
+    got = {r["id"]: (r["status"], r["repeats"]) for r in validate_claims(df).collect()}
+    assert got == {1: ("valid", 1), 2: ("invalid_loss", 0), 3: ("invalid_loss", 0), 4: ("valid", 0),
+                   5: ("valid", 0), 6: ("invalid_loss", 0)}
+    assert sorted(r["id"] for r in valid_claims(df).collect()) == [1, 4, 5]
+
+
+def test_align_features_fills_absent_features(spark):
+    from claimrisk.operators.features import align_features
+    df = spark.createDataFrame([(1, "A", 0.5, float("nan"), "extra")], "intake_id long, c1 string, x1 double, "
+                                                                         "x3 double, note string")
+    r = align_features(df, keep=["intake_id"], cat_names=["c1", "c2"], cont_names=["x1", "x2", "x3"]).first()
+    assert r["cat_values"] == ["A", "0"] and r["cont_values"] == [0.5, 0.0, None]
