@@ -9,7 +9,6 @@ chain of 130 column rewrites.
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Sequence
 from fractions import Fraction
 

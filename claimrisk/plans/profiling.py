@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimrisk.functions.stats import finite, skewness_corrected
+from claimrisk.functions.stats import finite
 from claimrisk.operators import profile
 from claimrisk.plans.common import claims_run_folder, records
 from claimrisk.schemas import CAT_COLUMNS, CONT_COLUMNS, NUMERIC_PROFILE_COLUMNS

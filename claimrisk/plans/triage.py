@@ -10,7 +10,6 @@ from claimrisk.plans.common import claims_run_folder, claims_work_folder, score_
 from claimrisk.plans.training import _split_metrics, boosted_bundle, linear_bundle, score_submissions
 from claimrisk.plans.preparation import prepared_claims
 from claimrisk.schemas import CAT_COLUMNS, INTAKE_CONT_COLUMNS
-from claimrisk.session import path_exists
 from claimrisk.sources.tables import packed_intake, read_table
 
 CURRENT_COLUMNS = ["intake_id", "portfolio", "reported_at", "received_at", "status", "channel", "note"]
