@@ -72,9 +72,11 @@ def input_fingerprint(*paths: str) -> str:
     """A short tag identifying a set of input files by path, size and modification time.
 
     Jobs use it to name the folder of a model trained on those inputs, so that a later
-    job on the same inputs reuses the model and a job on other inputs trains its own.
+    job on the same inputs reuses the model and a job on other inputs trains its own. The
+    library version is part of the tag, so a new version never reuses older artifacts.
     """
-    digest = hashlib.sha1()
+    from claimrisk import __version__
+    digest = hashlib.sha1(__version__.encode())
     for path in paths:
         digest.update(os.path.abspath(path).encode())
         try:
