@@ -52,7 +52,8 @@ def boosted_bundle(spark: SparkSession, tables_dir: str) -> ModelBundle:
     return load_bundle(spark, folder)
 
 
-def _split_metrics(model, prepared: DataFrame, name: str) -> DataFrame:
+def split_metrics(model, prepared: DataFrame, name: str) -> DataFrame:
+    """Dollar metrics per split of ``model`` on prepared claims (actual = stored loss)."""
     scored = M.score(model, prepared, ["id", "split", "loss"])
     errors = scored.select("split", F.col("loss").alias("actual"),
                            (F.col("loss") - F.col("pred")).alias("residual")).withColumn(
@@ -72,7 +73,7 @@ def baseline_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = claims_work_folder(spark, tables_dir, "reports", "baseline")
     if not path_exists(spark, f"{out}/report/_SUCCESS"):
         b = linear_bundle(spark, tables_dir)
-        metrics = _split_metrics(b.model, prepared_claims(spark, tables_dir), "baseline")
+        metrics = split_metrics(b.model, prepared_claims(spark, tables_dir), "baseline")
         metrics.write.mode("overwrite").parquet(f"{out}/metrics")
         metrics = spark.read.parquet(f"{out}/metrics")
         reports.write_reports(reports.model_reports(metrics, generalization_gap(metrics)), f"{out}/report", "model")
@@ -99,7 +100,7 @@ def boosted_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     if path_exists(spark, f"{out}/report/_SUCCESS"):
         return spark.read.parquet(f"{out}/metrics")
     b = boosted_bundle(spark, tables_dir)
-    metrics = _split_metrics(b.model, prepared_claims(spark, tables_dir), "boosted")
+    metrics = split_metrics(b.model, prepared_claims(spark, tables_dir), "boosted")
     metrics.write.mode("overwrite").parquet(f"{out}/metrics")
     metrics = spark.read.parquet(f"{out}/metrics")
     imp = M.feature_importance(b.model, b.feature_order, spark=spark)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimrisk.operators import triage as U
 from claimrisk.plans.common import claims_run_folder, claims_work_folder, score_errors
-from claimrisk.plans.training import _split_metrics, boosted_bundle, linear_bundle, score_submissions
+from claimrisk.plans.training import split_metrics, boosted_bundle, linear_bundle, score_submissions
 from claimrisk.plans.preparation import prepared_claims
 from claimrisk.schemas import CAT_COLUMNS, INTAKE_CONT_COLUMNS
 from claimrisk.sources.tables import packed_intake, read_table
@@ -52,7 +52,7 @@ def batch_severity_scoring(spark: SparkSession, tables_dir: str, out_dir: str |
         "claim_id", "intake_id", "portfolio", "status", "pred_log", "pred", U.tier(F.col("pred")).alias("tier"))
     scored.write.mode("overwrite").parquet(f"{out}/scored_claims")
     test = prepared_claims(spark, tables_dir).filter(F.col("split") == "test")
-    _split_metrics(bundle.model, test, "boosted").write.mode("overwrite").parquet(f"{out}/test_metrics")
+    split_metrics(bundle.model, test, "boosted").write.mode("overwrite").parquet(f"{out}/test_metrics")
     return spark.read.parquet(f"{out}/scored_claims")
 
 
