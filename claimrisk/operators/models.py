@@ -64,7 +64,7 @@ def fit_boosted(train: DataFrame, label: str = "log_loss", trees: int = 100, dep
     gbt = GBTRegressor(featuresCol="features", labelCol=label, predictionCol="pred_log",
                        lossType="squared", maxIter=trees, maxDepth=depth, stepSize=rate / 2.0,
                        subsamplingRate=subsample, featureSubsetStrategy=str(colsample), maxBins=max_bins,
-                       seed=seed, checkpointInterval=10, cacheNodeIds=True)
+                       seed=seed)
     data = with_features(train).select("features", label)
     return gbt.fit(data)
 
