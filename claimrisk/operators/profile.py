@@ -160,11 +160,12 @@ def approx_cardinality(df: DataFrame, columns: Sequence[str], high: int = 100, r
             .withColumn("high_cardinality", F.col("n_distinct") > high))
 
 
-def histogram(df: DataFrame, value: str, bins: int = 50, by: Sequence[str] = ()) -> DataFrame:
+def histogram(df: DataFrame, value: str, bins: int = 50, by: Sequence[str] = (), density: bool = False) -> DataFrame:
     """Equal-width histogram from min to max per group; the max falls in the last bin.
 
     A constant group spans value - 0.5 to value + 0.5. Rows: by..., bin, bin_lo, bin_hi,
-    count; empty bins are kept with count 0.
+    count; empty bins are kept with count 0. With ``density`` a column density =
+    count / (n * width) is added, so the bars integrate to 1 (as for trial totals).
     """
     by = list(by)
     v = F.col(value).cast("double")
@@ -186,11 +187,16 @@ def histogram(df: DataFrame, value: str, bins: int = 50, by: Sequence[str] = ())
     idx = F.least(F.floor((F.col("_x") - F.col("_lo")) / F.col("_w")).cast("int"), F.lit(bins - 1))
     counts = binned.groupBy(*by, idx.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     grid = bounds.select(*by, "_lo", "_w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    return (grid.join(counts, on=by + ["bin"], how="left")
-            .select(*by, "bin",
-                    (F.col("_lo") + F.col("bin") * F.col("_w")).alias("bin_lo"),
-                    (F.col("_lo") + F.col("bin") * F.col("_w") + F.col("_w")).alias("bin_hi"),
-                    F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
+    out = (grid.join(counts, on=by + ["bin"], how="left")
+           .select(*by, "bin", "_w",
+                   (F.col("_lo") + F.col("bin") * F.col("_w")).alias("bin_lo"),
+                   (F.col("_lo") + F.col("bin") * F.col("_w") + F.col("_w")).alias("bin_hi"),
+                   F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
+    if density:
+        from pyspark.sql import Window
+        n = F.sum("count").over(Window.partitionBy(*by)) if by else F.sum("count").over(Window.partitionBy())
+        out = out.withColumn("density", F.col("count") / (n * F.col("_w")))
+    return out.drop("_w")
 
 
 def box_stats(df: DataFrame, columns: Sequence[str], whis: float = 1.5,

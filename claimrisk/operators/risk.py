@@ -36,10 +36,19 @@ DRAWS_PER_TASK = 2_000_000
 
 
 def sample_claims(errors: DataFrame, n: int = 1000, model: str = "candidate", split: str = "test",
-                  seed: int = DEFAULT_SEED, key: str = "claim_id") -> DataFrame:
-    """Exactly n claims without replacement: the n smallest keyed uniforms u('sample'; key)."""
+                  seed: int = DEFAULT_SEED, key: str = "claim_id", by: Sequence[str] = ()) -> DataFrame:
+    """Exactly n claims without replacement: the n smallest keyed uniforms u('sample'; key).
+
+    With ``by``, n claims per group; ``row_number() <= n`` is cut per task before the
+    shuffle, so a large group never gathers in one task.
+    """
     rows = errors.filter((F.col("model") == model) & (F.col("split") == split))
     u = keyed_uniform("sample", key, seed=seed)
+    if by:
+        w = Window.partitionBy(*by).orderBy("_u", key)
+        return (rows.select(*by, key, "actual", "pred_log", u.alias("_u"))
+                .select("*", F.row_number().over(w).cast("int").alias("sample_rank"))
+                .filter(F.col("sample_rank") <= n).drop("_u"))
     top = rows.select(key, "actual", "pred_log", u.alias("_u")).orderBy("_u", key).limit(n)
     w = Window.orderBy("_u", key)
     return top.select(key, "actual", "pred_log", F.row_number().over(w).cast("int").alias("sample_rank"))

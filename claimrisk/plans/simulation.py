@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from claimrisk.functions.keyed import keyed_normal_sql, keyed_uniform_sql
 from claimrisk.operators import evaluate as E
 from claimrisk.operators import risk as R
+from claimrisk.operators.profile import histogram
 from claimrisk.operators.features import train_test_split
 from claimrisk.plans.common import records, score_errors
 from claimrisk.plans.evaluation import ERRORS_SQL, claim_portfolios
@@ -144,6 +145,7 @@ def portfolio_risk_simulation(spark: SparkSession, tables_dir: str, trials: int
 
     totals = spark.read.parquet(f"{out}/trial_totals").withColumn("run", F.lit(1))
     intervals = spark.read.parquet(f"{out}/claim_intervals")
+    histogram(totals, "total", 80, density=True).write.mode("overwrite").parquet(f"{out}/totals_histogram")
     points = R.portfolio_totals(portfolio).withColumn("run", F.lit(1))
     dist = R.loss_distribution(totals, by=["run"])
     tail = R.tail_value_at_risk(totals, by=["run"])

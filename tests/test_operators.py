@@ -45,6 +45,9 @@ def test_histogram_edges(spark):
     rows = profile.histogram(const, "x", 4).orderBy("bin").collect()
     assert [r["count"] for r in rows] == [0, 0, 2, 0]
     assert rows[0]["bin_lo"] == 4.5 and rows[-1]["bin_hi"] == 5.5
+    dens = profile.histogram(df, "x", 4, density=True).orderBy("bin").collect()
+    width = dens[0]["bin_hi"] - dens[0]["bin_lo"]
+    assert sum(r["density"] * width for r in dens) == pytest.approx(1.0)
 
 
 @pytest.mark.parametrize("parts", [1, 3, 7])
@@ -225,3 +228,15 @@ def test_align_features_fills_absent_features(spark):
                                                                          "x3 double, note string")
     r = align_features(df, keep=["intake_id"], cat_names=["c1", "c2"], cont_names=["x1", "x2", "x3"]).first()
     assert r["cat_values"] == ["A", "0"] and r["cont_values"] == [0.5, 0.0, None]
+
+
+def test_sample_claims_per_group(spark):
+    rows = [(i, "m", "test", float(i), 7.0, "A" if i % 3 else "B") for i in range(1, 31)]
+    df = spark.createDataFrame(rows, "claim_id long, model string, split string, actual double, pred_log double, "
+                                     "portfolio string")
+    got = R.sample_claims(df, n=4, model="m", by=["portfolio"]).collect()
+    assert sorted((r["portfolio"], r["sample_rank"]) for r in got) == [(g, k) for g in "AB" for k in range(1, 5)]
+    whole = [r["claim_id"] for r in R.sample_claims(df.filter(F.col("portfolio") == "A"), n=4, model="m")
+             .orderBy("sample_rank").collect()]
+    assert whole == [r["claim_id"] for r in sorted((r for r in got if r["portfolio"] == "A"),
+                                                   key=lambda r: r["sample_rank"])]
