@@ -170,15 +170,29 @@ def capital_buffer(var: DataFrame, points: DataFrame, means: DataFrame | None =
     return out.select(*cols)
 
 
+def sorted_quantile(sorted_values: Column, p: float) -> Column:
+    """Linear-interpolation p-quantile of an ascending array (position (n-1)p)."""
+    n = F.size(sorted_values)
+    pos = (n - 1) * F.lit(float(p))
+    k0, k1 = F.floor(pos).cast("int"), F.ceil(pos).cast("int")
+    a0, a1 = F.element_at(sorted_values, k0 + 1), F.element_at(sorted_values, k1 + 1)
+    return a0 + (pos - k0) * (a1 - a0)
+
+
 def draw_intervals(draws: DataFrame, lo: float = 0.05, hi: float = 0.95,
                    by: Sequence[str] = ("run_id", "claim_id")) -> DataFrame:
-    """Per claim: n_draws and the lo/hi quantiles of its draws (a claim's draws are bounded
-    by the trial count)."""
-    # Grouping also by the hash that spread the claims (functionally dependent on claim_id)
-    # lets simulated draws be summarised in the tasks that generated them, with no shuffle.
-    q = draws.filter(F.col("loss").isNotNull()).groupBy(F.xxhash64("claim_id").alias("_part"), *by).agg(
-        F.count("loss").alias("n_draws"), F.percentile("loss", F.array(F.lit(lo), F.lit(hi))).alias("_q"))
-    return q.select(*by, "n_draws", F.col("_q")[0].alias("lo"), F.col("_q")[1].alias("hi"))
+    """Per claim: n_draws and the lo/hi quantiles of its draws.
+
+    A claim's draws are bounded by the trial count, so they are gathered and sorted per
+    claim. Grouping also by the hash that spread the claims (functionally dependent on
+    claim_id) lets simulated draws be summarised in the tasks that generated them, with no
+    shuffle.
+    """
+    g = (draws.filter(F.col("loss").isNotNull())
+         .groupBy(F.xxhash64("claim_id").alias("_part"), *by)
+         .agg(F.array_sort(F.collect_list("loss")).alias("_s")))
+    return g.select(*by, F.size("_s").cast("bigint").alias("n_draws"), sorted_quantile(F.col("_s"), lo).alias("lo"),
+                    sorted_quantile(F.col("_s"), hi).alias("hi"))
 
 
 def claim_intervals(intervals: DataFrame, preds: DataFrame, actuals: DataFrame) -> DataFrame:

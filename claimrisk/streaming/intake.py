@@ -49,8 +49,14 @@ def read_submissions(spark: SparkSession, source: str, glob: str | None = None,
 
 
 def distinct_submissions(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop repeated submissions by intake_id; repeats share received_at, so state expires
-    once the watermark on received_at passes."""
+    """Drop repeated submissions by intake_id.
+
+    Repeats are exact copies, so they share received_at, and deduplicating on (intake_id,
+    received_at) under a watermark lets the state of old submissions expire. Files arrive in
+    received_at order, so a new submission is never older than the watermark (the newest
+    arrival minus ``delay``); only a repeat can be, and dropping it is what deduplication
+    wants anyway.
+    """
     return stream.withWatermark("received_at", delay).dropDuplicates(["intake_id", "received_at"])
 
 
