@@ -15,7 +15,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimrisk.operators.features import MISSING_LEVEL, label_encode
+from claimrisk.operators.features import label_encode
 from claimrisk.schemas import FEATURES
 
 # Fixed settings of the boosted model: 100 trees of depth 5, learning rate 0.1, row and
@@ -93,7 +93,3 @@ def feature_importance(model, feature_names: Sequence[str] = FEATURES, k: int |
     if k is not None:
         rows = rows[:k]
     return spark.createDataFrame(rows, "feature string, importance double, rank int")
-
-
-__all__ = ["BOOSTED_SETTINGS", "MISSING_LEVEL", "feature_vector", "fit_linear", "fit_boosted", "score",
-           "score_raw_claims", "feature_importance", "linear_coefficients", "with_features"]

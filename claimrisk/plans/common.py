@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimrisk.operators.evaluate import prediction_errors
 from claimrisk.operators.features import train_test_split
 from claimrisk.operators.validation import valid_claims
-from claimrisk.session import fresh_folder, input_fingerprint, work_folder
+from claimrisk.session import fresh_folder, input_fingerprint, path_exists, work_folder
 from claimrisk.sources.tables import read_table, table_path
 
 
@@ -19,9 +19,22 @@ def valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid_claims(records(spark, tables_dir))
 
 
+def valid_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The valid claims, written once per set of inputs and read back.
+
+    Jobs that scan the valid claims several times (the split counts, finds its cut and
+    projects; preparation also fits the vocabulary) then deduplicate the raw table once
+    instead of once per pass.
+    """
+    folder = claims_work_folder(spark, tables_dir, "valid_claims")
+    if not path_exists(spark, f"{folder}/_SUCCESS"):
+        valid(spark, tables_dir).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def split_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid packed claims with u and split (exact 80/20 by keyed uniform)."""
-    return train_test_split(valid(spark, tables_dir), "id")
+    return train_test_split(valid_table(spark, tables_dir), "id")
 
 
 def score_errors(spark: SparkSession, tables_dir: str) -> DataFrame:

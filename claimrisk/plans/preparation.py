@@ -9,7 +9,7 @@ from claimrisk.functions.keyed import keyed_uniform_sql
 from claimrisk.operators import features as feat
 from claimrisk.operators import profile
 from claimrisk.operators.validation import quarantined_claims, validate_claims, validation_counts
-from claimrisk.plans.common import claims_run_folder, claims_work_folder, records, split_valid, valid
+from claimrisk.plans.common import claims_run_folder, claims_work_folder, records, split_valid, valid, valid_table
 from claimrisk.session import path_exists
 from claimrisk.schemas import CAT_COLUMNS, CONT_COLUMNS, FEATURES, INTAKE_CONT_COLUMNS
 from claimrisk.sources.tables import read_table
@@ -53,14 +53,14 @@ def _distinct_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training codes of each distinct submission's categorical values (unseen: 0)."""
-    vocab = feat.fit_vocabulary(valid(spark, tables_dir))
+    vocab = feat.fit_vocabulary(valid_table(spark, tables_dir))
     intake = _distinct_intake(spark, tables_dir)
     packed = intake.select("intake_id", F.array(*[F.col(c) for c in CAT_COLUMNS]).alias("cat_values"))
     return feat.label_encode(packed, vocab, key="intake_id").select("intake_id", "cat_codes")
 
 
 def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feat.one_hot_indicators(valid(spark, tables_dir))
+    return feat.one_hot_indicators(valid_table(spark, tables_dir))
 
 
 def encoding_width(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def preparation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_transform_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.log_transform_effect(valid(spark, tables_dir), "loss")
+    return profile.log_transform_effect(valid_table(spark, tables_dir), "loss")
 
 
 def prepared_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def claims_preparation(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def _prepare(spark: SparkSession, tables_dir: str, out: str) -> None:
-    v = valid(spark, tables_dir)
+    v = valid_table(spark, tables_dir)
     vocab = feat.fit_vocabulary(v)
     vocab.write.mode("overwrite").parquet(f"{out}/vocabulary")
     vocab = spark.read.parquet(f"{out}/vocabulary")

@@ -116,11 +116,17 @@ def claims_exploration(spark: SparkSession, tables_dir: str, out_dir: str | None
     out = out_dir or claims_run_folder(spark, tables_dir, "exploration")
     raw = spark.read.schema(CLAIM_RECORDS_SCHEMA).parquet(table_path(tables_dir, "claim_records"))
     column_profile(raw).write.mode("overwrite").parquet(f"{out}/column_profile")
-    profile.missing_report(raw).coalesce(1).write.mode("overwrite").parquet(f"{out}/missing_report")
+    prof = spark.read.parquet(f"{out}/column_profile")
+    # The missing-value report is the profile's missing counts, so it needs no second pass.
+    (prof.filter(F.col("missing") > 0)
+     .select(F.col("column_name").alias("Column"), F.col("missing").alias("Missing"),
+             F.col("missing_pct").alias("Percentage"))
+     .orderBy(F.desc("Missing"), F.asc("Column"))
+     .coalesce(1).write.mode("overwrite").parquet(f"{out}/missing_report"))
     hists = profile.histogram(raw.select(F.lit("loss").alias("measure"), F.col("loss").alias("value")).unionByName(
         raw.select(F.lit("log_loss").alias("measure"), F.log1p("loss").alias("value"))), "value", 50, by=["measure"])
     hists.write.mode("overwrite").parquet(f"{out}/histograms")
-    return spark.read.parquet(f"{out}/column_profile")
+    return prof
 
 
 _NUM_COLS = NUMERIC_PROFILE_COLUMNS

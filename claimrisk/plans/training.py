@@ -14,7 +14,7 @@ from claimrisk.functions.stats import regression_metric_columns
 from claimrisk.operators import models as M
 from claimrisk.operators.evaluate import generalization_gap
 from claimrisk.operators.features import align_features, label_encode
-from claimrisk.plans.common import claims_run_folder, claims_work_folder, valid
+from claimrisk.plans.common import claims_run_folder, claims_work_folder, valid_table
 from claimrisk.plans.preparation import prepared_claims
 from claimrisk.schemas import FEATURES
 from claimrisk.session import path_exists
@@ -160,7 +160,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, folder: str | None = N
     saved = M.score(fitted.model, prepared, ["id"]).select("id", F.col("pred_log").alias("pred_log_saved"))
     save_bundle(spark, folder, "linear", fitted.model, fitted.vocabulary, fitted.feature_order)
     reloaded = load_bundle(spark, folder)
-    raw_test = train_test_split(valid(spark, tables_dir), "id").filter(F.col("split") == "test")
+    raw_test = train_test_split(valid_table(spark, tables_dir), "id").filter(F.col("split") == "test")
     encoded = label_encode(raw_test.select("id", "cat_values", "cont_values"), reloaded.vocabulary, key="id")
     again = M.score(reloaded.model, encoded, ["id"]).select("id", F.col("pred_log").alias("pred_log_reloaded"))
     return saved.join(again, on="id", how="full")

@@ -16,7 +16,8 @@ def test_csv_roundtrip_keeps_odd_values(spark, scratch_dir):
     write_csv(df, path)
     write_csv(df, path)
     back = read_csv(spark, path, df.schema).collect()
-    key = lambda r: (r[0], str(r[1]))
+    def key(r):
+        return (r[0], str(r[1]))
 
     def norm(r):
         v = r[2]

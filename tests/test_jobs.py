@@ -25,7 +25,8 @@ def test_fit_linear_minimises_train_squared_error(spark, small):
     coef = {r["term"]: r["coefficient"] for r in training.fit_linear(spark, small).collect()}
     b = np.array([coef["intercept"]] + [coef[c] for c in CAT_COLUMNS + CONT_COLUMNS])
     best = np.linalg.lstsq(x, y, rcond=None)[0]
-    sse = lambda v: float(np.sum((y - x @ v) ** 2))
+    def sse(v):
+        return float(np.sum((y - x @ v) ** 2))
     assert sse(b) <= sse(best) * (1 + 1e-6) + 1e-9
 
 

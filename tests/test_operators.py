@@ -209,6 +209,7 @@ def test_fit_linear_is_least_squares(spark):
 def test_validation_statuses_and_repeats(spark):
     from claimrisk.operators.validation import validate_claims, valid_claims
     from claimrisk.schemas import CLAIM_RECORDS_SCHEMA
+    # Made-up claims for the test: one repeated id, and losses at and around the -1 boundary.
     base = [None] * 116
     conts = [0.5] * 14
 
