@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimrisk.operators.evaluate import prediction_errors
 from claimrisk.operators.features import train_test_split
 from claimrisk.operators.validation import valid_claims
-from claimrisk.session import fresh_folder, input_fingerprint, path_exists, work_folder
+from claimrisk.session import fresh_folder, input_fingerprint, publish_once, work_folder
 from claimrisk.sources.tables import read_table, table_path
 
 
@@ -27,8 +27,7 @@ def valid_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     instead of once per pass.
     """
     folder = claims_work_folder(spark, tables_dir, "valid_claims")
-    if not path_exists(spark, f"{folder}/_SUCCESS"):
-        valid(spark, tables_dir).write.mode("overwrite").parquet(folder)
+    publish_once(spark, folder, lambda path: valid(spark, tables_dir).write.parquet(path))
     return spark.read.parquet(folder)
 
 

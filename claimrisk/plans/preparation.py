@@ -10,7 +10,7 @@ from claimrisk.operators import features as feat
 from claimrisk.operators import profile
 from claimrisk.operators.validation import quarantined_claims, validate_claims, validation_counts
 from claimrisk.plans.common import claims_run_folder, claims_work_folder, records, split_valid, valid, valid_table
-from claimrisk.session import path_exists
+from claimrisk.session import publish_once
 from claimrisk.schemas import CAT_COLUMNS, CONT_COLUMNS, FEATURES, INTAKE_CONT_COLUMNS
 from claimrisk.sources.tables import read_table
 
@@ -102,8 +102,7 @@ def prepared_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The written model input of claims_preparation (with the stored loss), preparing it
     first if absent."""
     out = claims_work_folder(spark, tables_dir, "prepared")
-    if not path_exists(spark, f"{out}/splits/_SUCCESS"):
-        _prepare(spark, tables_dir, out)
+    publish_once(spark, out, lambda path: _prepare(spark, tables_dir, path))
     return spark.read.parquet(f"{out}/splits")
 
 

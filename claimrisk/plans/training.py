@@ -17,9 +17,9 @@ from claimrisk.operators.features import align_features, label_encode
 from claimrisk.plans.common import claims_run_folder, claims_work_folder, valid_table
 from claimrisk.plans.preparation import prepared_claims
 from claimrisk.schemas import FEATURES
-from claimrisk.session import path_exists
+from claimrisk.session import publish_once
 from claimrisk.sources import reports
-from claimrisk.sources.artifacts import ModelBundle, bundle_exists, load_bundle, save_bundle
+from claimrisk.sources.artifacts import ModelBundle, load_bundle, save_bundle
 from claimrisk.sources.tables import read_table
 
 
@@ -35,20 +35,22 @@ def _prepared_vocabulary(spark, tables_dir):
 def linear_bundle(spark: SparkSession, tables_dir: str) -> ModelBundle:
     """The least-squares baseline bundle, fitted and saved on first use."""
     folder = _bundle_folder(spark, tables_dir, "linear")
-    if not bundle_exists(spark, folder):
+
+    def fit(path):
         train = prepared_claims(spark, tables_dir).filter(F.col("split") == "train")
-        model = M.fit_linear(train)
-        save_bundle(spark, folder, "linear", model, _prepared_vocabulary(spark, tables_dir), FEATURES)
+        save_bundle(spark, path, "linear", M.fit_linear(train), _prepared_vocabulary(spark, tables_dir), FEATURES)
+    publish_once(spark, folder, fit)
     return load_bundle(spark, folder)
 
 
 def boosted_bundle(spark: SparkSession, tables_dir: str) -> ModelBundle:
     """The gradient-boosted bundle with the fixed settings, fitted and saved on first use."""
     folder = _bundle_folder(spark, tables_dir, "boosted")
-    if not bundle_exists(spark, folder):
+
+    def fit(path):
         train = prepared_claims(spark, tables_dir).filter(F.col("split") == "train")
-        model = M.fit_boosted(train)
-        save_bundle(spark, folder, "boosted", model, _prepared_vocabulary(spark, tables_dir), FEATURES)
+        save_bundle(spark, path, "boosted", M.fit_boosted(train), _prepared_vocabulary(spark, tables_dir), FEATURES)
+    publish_once(spark, folder, fit)
     return load_bundle(spark, folder)
 
 
@@ -71,12 +73,13 @@ def fit_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
 def baseline_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and save the baseline, evaluate it in dollars per split, write its metrics report."""
     out = claims_work_folder(spark, tables_dir, "reports", "baseline")
-    if not path_exists(spark, f"{out}/report/_SUCCESS"):
+
+    def evaluate(path):
         b = linear_bundle(spark, tables_dir)
-        metrics = split_metrics(b.model, prepared_claims(spark, tables_dir), "baseline")
-        metrics.write.mode("overwrite").parquet(f"{out}/metrics")
-        metrics = spark.read.parquet(f"{out}/metrics")
-        reports.write_reports(reports.model_reports(metrics, generalization_gap(metrics)), f"{out}/report", "model")
+        split_metrics(b.model, prepared_claims(spark, tables_dir), "baseline").write.parquet(f"{path}/metrics")
+        metrics = spark.read.parquet(f"{path}/metrics")
+        reports.write_reports(reports.model_reports(metrics, generalization_gap(metrics)), f"{path}/report", "model")
+    publish_once(spark, out, evaluate)
     return spark.read.parquet(f"{out}/metrics")
 
 
@@ -97,35 +100,34 @@ def boosted_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and save the boosted model; write importances and a report with settings, the
     comparison with the baseline (read back from its report) and the top 10 features."""
     out = claims_work_folder(spark, tables_dir, "reports", "boosted")
-    if path_exists(spark, f"{out}/report/_SUCCESS"):
-        return spark.read.parquet(f"{out}/metrics")
+    publish_once(spark, out, lambda path: _boosted_report(spark, tables_dir, path))
+    return spark.read.parquet(f"{out}/metrics")
+
+
+def _boosted_report(spark: SparkSession, tables_dir: str, out: str) -> None:
     b = boosted_bundle(spark, tables_dir)
-    metrics = split_metrics(b.model, prepared_claims(spark, tables_dir), "boosted")
-    metrics.write.mode("overwrite").parquet(f"{out}/metrics")
+    split_metrics(b.model, prepared_claims(spark, tables_dir), "boosted").write.parquet(f"{out}/metrics")
     metrics = spark.read.parquet(f"{out}/metrics")
     imp = M.feature_importance(b.model, b.feature_order, spark=spark)
-    imp.write.mode("overwrite").parquet(f"{out}/feature_importance")
-
-    base_report = claims_work_folder(spark, tables_dir, "reports", "baseline", "report")
-    if not path_exists(spark, f"{base_report}/_SUCCESS"):
-        baseline_training(spark, tables_dir)
-    base = reports.read_reports(spark, base_report, reports.MODEL_REPORT_SCHEMA)
-    base_test = base.select(F.col("test_metrics.mae").alias("b_mae"), F.col("test_metrics.r2").alias("b_r2"))
-    test = metrics.filter(F.col("split") == "test").select("mae", "r2")
-    top10 = imp.filter(F.col("rank") <= 10).agg(F.array_sort(F.collect_list(F.struct("rank", "feature"))).alias("t"))
+    imp.write.parquet(f"{out}/feature_importance")
+
+    baseline_training(spark, tables_dir)
+    base = reports.read_reports(spark, claims_work_folder(spark, tables_dir, "reports", "baseline", "report"),
+                                reports.MODEL_REPORT_SCHEMA)
+    # One-row summaries: the two test metrics and the ten top features.
+    b_test = base.select(F.col("test_metrics.mae").alias("mae"), F.col("test_metrics.r2").alias("r2")).first()
+    test = metrics.filter(F.col("split") == "test").select("mae", "r2").first()
+    top10 = [r["feature"] for r in imp.filter(F.col("rank") <= 10).orderBy("rank").collect()]
+    mae, r2 = F.lit(test["mae"]), F.lit(test["r2"])
+    b_mae, b_r2 = F.lit(b_test["mae"]), F.lit(b_test["r2"])
     report = (reports.model_reports(metrics, generalization_gap(metrics))
               .withColumn("hyperparameters", F.struct(*[F.lit(v).alias(k) for k, v in M.BOOSTED_SETTINGS.items()]))
-              .join(test.join(base_test, how="left"), how="left")
               .withColumn("comparison_with_baseline", F.struct(
-                  (F.lit(100.0) * (F.col("b_mae") - F.col("mae")) / F.col("b_mae")).alias("mae_improvement_pct"),
-                  F.when(F.col("b_r2") > 0, F.lit(100.0) * (F.col("r2") - F.col("b_r2")) / F.col("b_r2"))
-                  .alias("r2_improvement_pct"),
-                  (F.col("b_mae") - F.col("mae")).alias("mae_reduction_per_claim")))
-              .join(top10, how="left")
-              .withColumn("top_10_features", F.transform("t", lambda x: x["feature"]))
-              .drop("mae", "r2", "b_mae", "b_r2", "t"))
+                  (F.lit(100.0) * (b_mae - mae) / b_mae).alias("mae_improvement_pct"),
+                  F.when(b_r2 > 0, F.lit(100.0) * (r2 - b_r2) / b_r2).alias("r2_improvement_pct"),
+                  (b_mae - mae).alias("mae_reduction_per_claim")))
+              .withColumn("top_10_features", F.array(*[F.lit(f) for f in top10]).cast("array<string>")))
     reports.write_reports(report, f"{out}/report", "model")
-    return metrics
 
 
 def score_encoded(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,3 +99,26 @@ def fresh_folder(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder under the work folder, for outputs of one run of a job."""
     import uuid
     return work_folder(spark, *parts, f"run-{uuid.uuid4().hex[:12]}")
+
+
+def publish_once(spark: SparkSession, folder: str, write) -> str:
+    """Make ``folder`` appear complete or not at all, written at most once.
+
+    ``write(path)`` writes the artifact into a private folder next to the target, which is
+    then renamed into place. If another job published the same artifact first, the rename
+    fails and that copy is used; the private folder, made by this call, is removed.
+    """
+    import uuid
+    if path_exists(spark, folder):
+        return folder
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = target.getFileSystem(conf)
+    fs.mkdirs(target.getParent())
+    private = f"{folder}.writing-{uuid.uuid4().hex[:12]}"
+    write(private)
+    moved = fs.rename(jvm.org.apache.hadoop.fs.Path(private), target)
+    if not moved:
+        fs.delete(jvm.org.apache.hadoop.fs.Path(private), True)
+    return folder

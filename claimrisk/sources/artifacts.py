@@ -12,7 +12,6 @@ from pyspark.ml.regression import GBTRegressionModel, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimrisk.session import path_exists
 
 _MODEL_KINDS = {"linear": LinearRegressionModel, "boosted": GBTRegressionModel}
 
@@ -42,10 +41,5 @@ def load_bundle(spark: SparkSession, folder: str) -> ModelBundle:
     return ModelBundle(kind, model, vocabulary, order)
 
 
-def bundle_exists(spark: SparkSession, folder: str) -> bool:
-    """True when a complete bundle is present (its kind marker is written last)."""
-    return path_exists(spark, f"{folder}/kind/_SUCCESS")
-
-
 def vocabulary_size(vocabulary: DataFrame) -> int:
     return vocabulary.select(F.count(F.lit(1))).first()[0]
