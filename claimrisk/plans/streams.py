@@ -19,6 +19,18 @@ from claimrisk.streaming import intake as S
 _GLOB = "claim_intake.parquet"
 
 
+def _source(spark, tables_dir):
+    """(folder, file filter) to stream claim_intake from: a single file is picked out of the
+    tables folder; a folder of part files is streamed as it is."""
+    path = table_path(tables_dir, "claim_intake")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path, None
+    return tables_dir, _GLOB
+
+
 def _folder(spark, tables_dir, name):
     tag = input_fingerprint(table_path(tables_dir, "claim_intake"), table_path(tables_dir, "claim_records"))
     return work_folder(spark, "streams", tag, name)
@@ -27,7 +39,8 @@ def _folder(spark, tables_dir, name):
 def intake_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct submission landed exactly once in a table."""
     base = _folder(spark, tables_dir, "landed")
-    return S.land_submissions(spark, tables_dir, f"{base}/table", f"{base}/checkpoint", glob=_GLOB).select(
+    source, glob = _source(spark, tables_dir)
+    return S.land_submissions(spark, source, f"{base}/table", f"{base}/checkpoint", glob=glob).select(
         "intake_id", "claim_id", "portfolio", "reported_at", "received_at", "status", "channel", "note",
         "cat_values", "cont_values")
 
@@ -35,15 +48,17 @@ def intake_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def intake_scoring_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct submission scored once with the saved boosted model."""
     base = _folder(spark, tables_dir, "scored")
-    return S.score_submissions_stream(spark, boosted_bundle(spark, tables_dir), tables_dir, f"{base}/table",
-                                      f"{base}/checkpoint", glob=_GLOB)
+    source, glob = _source(spark, tables_dir)
+    return S.score_submissions_stream(spark, boosted_bundle(spark, tables_dir), source, f"{base}/table",
+                                      f"{base}/checkpoint", glob=glob)
 
 
 def payout_forecast_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pending-payout forecast kept current from the submission stream (linear model)."""
     base = _folder(spark, tables_dir, "payout_forecast")
-    return S.payout_forecast_stream(spark, linear_bundle(spark, tables_dir), tables_dir, f"{base}/forecast",
-                                    f"{base}/checkpoint", glob=_GLOB)
+    source, glob = _source(spark, tables_dir)
+    return S.payout_forecast_stream(spark, linear_bundle(spark, tables_dir), source, f"{base}/forecast",
+                                    f"{base}/checkpoint", glob=glob)
 
 
 # Every distinct submission as stored, features packed.
