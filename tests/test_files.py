@@ -41,3 +41,17 @@ def test_model_report_roundtrip_keeps_nulls_and_doubles(spark, scratch_dir):
     assert back[("train_metrics", "r2")] is None
     assert back[("overfitting_check", "mae_diff")] == 0.3 - 1.0 / 3
     assert back[("overfitting_check", "r2_diff")] is None
+
+
+def test_publish_once_writes_whole_artifact_once(spark, scratch_dir):
+    from claimrisk.session import publish_once
+    target = f"{scratch_dir}/artifact"
+    calls = []
+
+    def write(path):
+        calls.append(path)
+        spark.range(3).write.parquet(path)
+    publish_once(spark, target, write)
+    publish_once(spark, target, write)
+    assert len(calls) == 1 and calls[0] != target
+    assert spark.read.parquet(target).count() == 3
