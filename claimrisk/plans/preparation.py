@@ -16,14 +16,15 @@ from claimrisk.sources.tables import read_table
 
 
 def claims_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One row per claim id with its status and repeat count; writes the valid claims, the
-    quarantined claims with their reason and the row counts."""
+    """One row per claim id with its status and repeat count; writes the quarantined claims
+    with their reason and the row counts, and publishes the valid claims as the shared
+    table that the split and the preparation read."""
     raw = records(spark, tables_dir)
     out = out_dir or claims_run_folder(spark, tables_dir, "validation")
     report = validate_claims(raw)
     report.write.mode("overwrite").parquet(f"{out}/report")
     report = spark.read.parquet(f"{out}/report")
-    valid(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/valid_claims")
+    valid_table(spark, tables_dir)
     quarantined_claims(raw).write.mode("overwrite").parquet(f"{out}/quarantined_claims")
     validation_counts(report).coalesce(1).write.mode("overwrite").json(f"{out}/counts")
     return report
