@@ -241,3 +241,24 @@ def test_sample_claims_per_group(spark):
              .orderBy("sample_rank").collect()]
     assert whole == [r["claim_id"] for r in sorted((r for r in got if r["portfolio"] == "A"),
                                                    key=lambda r: r["sample_rank"])]
+
+
+def test_boosted_trees_beat_least_squares_on_planted_nonlinear_data(spark):
+    from claimrisk.operators.models import fit_boosted, fit_linear, score
+    # Made-up data for the test: a step in one code, an interaction and a square.
+    rng = np.random.default_rng(11)
+    n = 3000
+    cats = rng.integers(0, 5, size=(n, 2))
+    conts = rng.random((n, 2))
+    y = (7.5 + 0.8 * (cats[:, 0] >= 3) + 0.6 * ((cats[:, 1] == 2) & (conts[:, 0] > 0.5))
+         + 2.0 * (conts[:, 1] - 0.5) ** 2 + rng.normal(0, 0.2, n))
+    rows = [(int(i), [int(c) for c in cats[i]], [float(x) for x in conts[i]], float(y[i]), "test" if i % 5 == 0
+             else "train") for i in range(n)]
+    df = spark.createDataFrame(rows, "id long, cat_codes array<int>, cont_values array<double>, log_loss double, "
+                                     "split string")
+    train, test = df.filter(F.col("split") == "train"), df.filter(F.col("split") == "test")
+
+    def mae(model):
+        s = score(model, test, ["id", "log_loss"]).select(F.avg(F.abs(F.col("log_loss") - F.col("pred_log")))).first()
+        return s[0]
+    assert mae(fit_boosted(train, trees=20)) < 0.8 * mae(fit_linear(train))
