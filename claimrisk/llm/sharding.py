@@ -88,7 +88,7 @@ def pack_evenly(sizes: list[int], shards: int) -> list[int]:
         if size <= low:
             break
         left -= size  # larger than an even share: it fills a shard alone
-    high = max(2 * low, 1)
+    low, high = low - 1, max(2 * low, 1)  # nothing fits below an even share
     best = pack(sizes, high)
     while best[1] > shards:
         high *= 2
