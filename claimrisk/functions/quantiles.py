@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimrisk.functions.joins import join_groups
+
 DEFAULT_ACCURACY = 100_000
 
 
@@ -58,7 +60,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
         lambda i: F.struct(i.alias("i"), F.col("_v").alias("v")))
     records = F.concat(F.coalesce(below, F.array().cast("array<struct<i:int,v:double>>")), inside)
 
-    counted = (data.join(brackets.select(*keys, "_lo", "_hi"), on=keys, how="inner")
+    counted = (join_groups(data, brackets.select(*keys, "_lo", "_hi"), keys)
                .select(*keys, F.explode(records).alias("_r"))
                .groupBy(*keys, F.col("_r.i").alias("i"), F.col("_r.v").alias("v"))
                .agg(F.count(F.lit(1)).alias("_c")))
@@ -66,29 +68,28 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     # Values below bracket i are the records below a bracket j <= i.
     grid = brackets.select(*keys, "_n", F.posexplode(F.array(*[F.lit(p) for p in probs])).alias("i", "prob"))
     below_counts = counted.filter(F.col("v").isNull()).select(*keys, F.col("i").alias("j"), "_c")
-    cum_below = (grid.join(below_counts, on=keys, how="left")
+    cum_below = (join_groups(grid, below_counts, keys, "left")
                  .groupBy(*keys, "i", "prob", "_n")
                  .agg(F.coalesce(F.sum(F.when(F.col("j") <= F.col("i"), F.col("_c"))), F.lit(0)).alias("_lt")))
 
     w = Window.partitionBy(*keys, "i").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
     pos = (F.col("_n") - 1) * F.col("prob")
     k0, k1 = F.floor(pos), F.ceil(pos)
-    inside_rows = (counted.filter(F.col("v").isNotNull())
-                   .join(cum_below, on=keys + ["i"], how="inner")
+    inside_rows = (join_groups(counted.filter(F.col("v").isNotNull()), cum_below, keys + ["i"])
                    .withColumn("_before", F.col("_lt") + F.coalesce(F.sum("_c").over(w), F.lit(0))))
     hit0 = (F.col("_before") <= k0) & (k0 < F.col("_before") + F.col("_c"))
     hit1 = (F.col("_before") <= k1) & (k1 < F.col("_before") + F.col("_c"))
     picked = inside_rows.groupBy(*keys, "i").agg(
         F.max(F.when(hit0, F.col("v"))).alias("_x0"),
         F.max(F.when(hit1, F.col("v"))).alias("_x1"))
-    result = (cum_below.join(picked, on=keys + ["i"], how="left")
+    result = (join_groups(cum_below, picked, keys + ["i"], "left")
               .select(*keys, "prob",
                       (F.col("_x0") + (pos - k0) * (F.col("_x1") - F.col("_x0"))).alias("quantile"),
                       (F.col("_x0").isNull() | F.col("_x1").isNull()).alias("_miss")))
 
     good = result.filter(~F.col("_miss")).drop("_miss")
     missed = result.filter(F.col("_miss")).select(*keys).distinct()
-    exact = (data.join(missed, on=keys, how="left_semi")
+    exact = (join_groups(data, missed, keys, "left_semi")
              .groupBy(*keys)
              .agg(F.percentile("_v", F.array(*[F.lit(p) for p in probs])).alias("_q"))
              .select(*keys, F.posexplode("_q").alias("i", "quantile"))

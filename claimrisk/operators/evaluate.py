@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimrisk.functions.joins import join_groups
 from claimrisk.functions.quantiles import DEFAULT_ACCURACY, quantile_columns
 from claimrisk.functions.stats import regression_metric_columns, skewness_corrected
 from claimrisk.operators.profile import histogram
@@ -96,7 +97,7 @@ def relative_mae(errors: DataFrame, by: Sequence[str] = GROUP, accuracy: int = D
     by = list(by)
     mae = errors.groupBy(*by).agg(F.avg("abs_error").alias("mae"))
     med = quantile_columns(errors, "actual", {"median_actual": 0.5}, by=by, accuracy=accuracy)
-    return (mae.join(med, on=by, how="left")
+    return (join_groups(mae, med, by, "left")
             .select(*by, "mae", "median_actual",
                     F.when(F.col("median_actual") != 0,
                            F.lit(100.0) * F.col("mae") / F.col("median_actual")).alias("relative_mae_pct")))
@@ -110,7 +111,7 @@ def residual_summary(errors: DataFrame, by: Sequence[str] = GROUP, accuracy: int
                                   F.when(F.count(r) >= 2, F.stddev_samp(r)).alias("std_samp"),
                                   F.stddev_pop(r).alias("std_pop"), F.min(r).alias("min"), F.max(r).alias("max"))
     med = quantile_columns(errors, "residual", {"median": 0.5}, by=by, accuracy=accuracy)
-    return mom.join(med, on=by, how="left").select(*by, "n", "mean", "std_samp", "std_pop", "min", "max", "median")
+    return join_groups(mom, med, by, "left").select(*by, "n", "mean", "std_samp", "std_pop", "min", "max", "median")
 
 
 def large_errors(errors: DataFrame, threshold: float = LARGE_ERROR, by: Sequence[str] = GROUP) -> DataFrame:
@@ -131,11 +132,10 @@ def _banded(errors: DataFrame, band: Column, bands, by: Sequence[str]) -> DataFr
               .groupBy(*by, "band_order").agg(F.count(F.lit(1)).alias("count")))
     grid = groups.select(*by, "_n", F.explode(_band_table(bands)).alias("_b")).select(
         *by, "_n", "_b.band_order", "_b.band")
-    return (grid.join(counts, on=by + ["band_order"], how="left")
-            .select(*by, F.col("band_order").cast("int"), "band",
-                    F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
-            .join(groups, on=by).select(*by, "band_order", "band", "count",
-                                        (F.col("count") / F.col("_n")).alias("share")))
+    return (join_groups(grid, counts, by + ["band_order"], "left")
+            .withColumn("count", F.coalesce("count", F.lit(0)).cast("bigint"))
+            .select(*by, F.col("band_order").cast("int"), "band", "count",
+                    (F.col("count") / F.col("_n")).alias("share")))
 
 
 def abs_error_band(abs_error: Column) -> Column:
@@ -180,7 +180,7 @@ def error_quantiles(errors: DataFrame, by: Sequence[str] = GROUP, accuracy: int
     q = quantile_columns(errors, "abs_error", {"p25": 0.25, "median_abs_error": 0.5, "p75": 0.75},
                          by=by, accuracy=accuracy)
     pct = quantile_columns(errors, "pct_error", {"median_pct_error": 0.5}, by=by, accuracy=accuracy)
-    return (mean.join(q, on=by, how="left").join(pct, on=by, how="left")
+    return (join_groups(join_groups(mean, q, by, "left"), pct, by, "left")
             .select(*by, "mean_abs_error", "p25", "median_abs_error", "p75", "median_pct_error"))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimrisk.functions.joins import join_groups
 from claimrisk.functions.keyed import DEFAULT_SEED, keyed_uniform
 from claimrisk.functions.stats import finite, skewness_corrected
 from claimrisk.schemas import CAT_COLUMNS, CONT_COLUMNS
@@ -24,6 +25,7 @@ MISSING_LEVEL = "nan"
 # Vocabularies up to this many entries are inlined into the plan as literal maps;
 # larger ones are applied with a join.
 INLINE_VOCABULARY_LIMIT = 200_000
+LEVELS_PER_BUCKET = 16
 
 
 def log_target(df: DataFrame, col: str = "loss", out: str = "log_loss") -> DataFrame:
@@ -75,15 +77,23 @@ def fit_vocabulary(packed: DataFrame, columns: Sequence[str] = CAT_COLUMNS,
     return pairs.select("column_name", "value", (F.row_number().over(w) - 1).cast("int").alias("code"))
 
 
-def _inline_maps(vocab: DataFrame, columns: Sequence[str]) -> dict[str, Column] | None:
-    """Literal map per column, or None when the vocabulary is too large to inline."""
+def _inline_maps(vocab: DataFrame, columns: Sequence[str]) -> dict[str, tuple[Column, int]] | None:
+    """Per column a literal array of small maps, one for each hash bucket of its values, and the
+    number of buckets; None when the vocabulary is too large to inline. A map lookup walks all
+    its entries, so buckets keep it equally fast for columns with few and with very many levels."""
     if vocab.count() > INLINE_VOCABULARY_LIMIT:
         return None
-    per_col: dict[str, dict[str, int]] = {c: {} for c in columns}
-    for row in vocab.collect():
-        if row["column_name"] in per_col:
-            per_col[row["column_name"]][row["value"]] = int(row["code"])
-    return {c: F.from_json(F.lit(json.dumps(m)), "map<string,int>") for c, m in per_col.items()}
+    levels: dict[str, list] = {c: [] for c in columns}
+    for row in vocab.select("column_name", "value", "code", F.xxhash64("value").alias("hash")).collect():
+        if row["column_name"] in levels:
+            levels[row["column_name"]].append(row)
+    out = {}
+    for c, rows in levels.items():
+        buckets: list[dict[str, int]] = [{} for _ in range(1 + len(rows) // LEVELS_PER_BUCKET)]
+        for row in rows:
+            buckets[row["hash"] % len(buckets)][row["value"]] = int(row["code"])
+        out[c] = F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>"), len(buckets)
+    return out
 
 
 def label_encode(df: DataFrame, vocab: DataFrame, key: str, columns: Sequence[str] = CAT_COLUMNS,
@@ -104,7 +114,10 @@ def label_encode(df: DataFrame, vocab: DataFrame, key: str, columns: Sequence[st
         for c in columns:
             if c in pos:
                 v = F.coalesce(F.element_at(array_col, pos[c] + 1), F.lit(MISSING_LEVEL))
-                elems.append(F.coalesce(F.try_element_at(maps[c], v), F.lit(unseen)))
+                buckets, n = maps[c]
+                bucket = F.element_at(buckets, (F.pmod(F.xxhash64(v), F.lit(n)) + 1).cast("int")) if n > 1 \
+                    else F.element_at(buckets, 1)
+                elems.append(F.coalesce(F.try_element_at(bucket, v), F.lit(unseen)))
             else:
                 elems.append(F.lit(unseen))
         return df.withColumn(out, F.array(*elems).cast("array<int>")).drop(array_col)
@@ -112,16 +125,20 @@ def label_encode(df: DataFrame, vocab: DataFrame, key: str, columns: Sequence[st
 
 
 def _label_encode_by_join(df, vocab, key, columns, array_col, out, unseen, present) -> DataFrame:
-    """Join form for vocabularies too large to inline: explode, join on (column, value), regroup by key."""
+    """Join form for vocabularies too large to inline: explode, join on (column, value), regroup.
+
+    Rows are regrouped by key and a hash of their values, so that rows which share a key but
+    not their values keep their own codes."""
+    df = df.withColumn("_values", F.xxhash64(array_col))
     names = F.array(*[F.lit(c) for c in present])
-    exploded = df.select(key, F.posexplode(array_col).alias("pos", "value")).select(
-        key, F.element_at(names, F.col("pos") + 1).alias("column_name"),
-        F.coalesce("value", F.lit(MISSING_LEVEL)).alias("value"))
+    exploded = (df.dropDuplicates([key, "_values"]).select(key, "_values", F.posexplode(array_col).alias("pos", "value"))
+                .select(key, "_values", F.element_at(names, F.col("pos") + 1).alias("column_name"),
+                        F.coalesce("value", F.lit(MISSING_LEVEL)).alias("value")))
     coded = (exploded.join(vocab, on=["column_name", "value"], how="left")
-             .groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("column_name", "code"))).alias("_m")))
+             .groupBy(key, "_values").agg(F.map_from_entries(F.collect_list(F.struct("column_name", "code"))).alias("_m")))
     codes = F.array(*[F.coalesce(F.try_element_at(F.col("_m"), F.lit(c)), F.lit(unseen)) for c in columns])
-    return (df.drop(array_col).join(coded, on=key, how="left")
-            .withColumn(out, codes.cast("array<int>")).drop("_m"))
+    return (join_groups(df.drop(array_col), coded, [key, "_values"], "left")
+            .withColumn(out, codes.cast("array<int>")).drop("_m", "_values"))
 
 
 def first_levels(packed: DataFrame, columns: Sequence[str] = CAT_COLUMNS, array_col: str = "cat_values") -> DataFrame:

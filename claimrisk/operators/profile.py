@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimrisk.functions.joins import join_groups
 from claimrisk.functions.quantiles import DEFAULT_ACCURACY, quantile_columns
 from claimrisk.functions.stats import finite, skew_shape, skewness_corrected
 
@@ -177,7 +178,7 @@ def histogram(df: DataFrame, value: str, bins: int = 50, by: Sequence[str] = (),
         F.when(F.col("_min") == F.col("_max"), F.col("_max") + 0.5).otherwise(F.col("_max")).alias("_hi"),
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
     if by:
-        binned = data.join(F.broadcast(bounds), on=by)
+        binned = join_groups(data, bounds, by)
     else:
         # One group: its bounds are a one-row summary, fixed once for the plan.
         b = bounds.first()
@@ -187,7 +188,7 @@ def histogram(df: DataFrame, value: str, bins: int = 50, by: Sequence[str] = (),
     idx = F.least(F.floor((F.col("_x") - F.col("_lo")) / F.col("_w")).cast("int"), F.lit(bins - 1))
     counts = binned.groupBy(*by, idx.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     grid = bounds.select(*by, "_lo", "_w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    out = (grid.join(counts, on=by + ["bin"], how="left")
+    out = (join_groups(grid, counts, by + ["bin"], "left")
            .select(*by, "bin", "_w",
                    (F.col("_lo") + F.col("bin") * F.col("_w")).alias("bin_lo"),
                    (F.col("_lo") + F.col("bin") * F.col("_w") + F.col("_w")).alias("bin_hi"),

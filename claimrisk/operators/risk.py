@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimrisk.functions.joins import join_groups
 from claimrisk.functions.keyed import DEFAULT_SEED, keyed_uniform, normal_from_digest
 
 VAR_LEVELS = (0.75, 0.9, 0.95, 0.99)
@@ -146,9 +147,9 @@ def tail_value_at_risk(totals: DataFrame, levels: Sequence[float] = VAR_LEVELS,
     """Per group and level: var, tail_trials (totals >= var) and tvar (their mean)."""
     by = list(by)
     var = value_at_risk(totals, levels, by) if var is None else var
-    tail = (totals.join(var, on=by).filter(F.col("total") >= F.col("var"))
+    tail = (join_groups(totals, var, by).filter(F.col("total") >= F.col("var"))
             .groupBy(*by, "level").agg(F.count(F.lit(1)).alias("tail_trials"), F.avg("total").alias("tvar")))
-    return var.join(tail, on=by + ["level"], how="left").select(*by, "level", "var", "tail_trials", "tvar")
+    return join_groups(var, tail, by + ["level"], "left").select(*by, "level", "var", "tail_trials", "tvar")
 
 
 def capital_buffer(var: DataFrame, points: DataFrame, means: DataFrame | None = None,
@@ -156,14 +157,14 @@ def capital_buffer(var: DataFrame, points: DataFrame, means: DataFrame | None =
     """var - point_estimate in dollars and percent of the point estimate (not clamped), and
     the VaR over the mean total in percent when ``means`` (by..., mean_total) is given."""
     by = list(by)
-    out = var.join(points.select(*by, "point_estimate"), on=by, how="left")
+    out = join_groups(var, points.select(*by, "point_estimate"), by, "left")
     cols = [*by, "level", "point_estimate", "var",
             (F.col("var") - F.col("point_estimate")).alias("buffer"),
             F.when(F.col("point_estimate") != 0,
                    F.lit(100.0) * (F.col("var") - F.col("point_estimate")) / F.col("point_estimate"))
             .alias("buffer_pct")]
     if means is not None:
-        out = out.join(means.select(*by, "mean_total"), on=by, how="left")
+        out = join_groups(out, means.select(*by, "mean_total"), by, "left")
         cols.append(F.when(F.col("mean_total") != 0,
                            F.lit(100.0) * (F.col("var") - F.col("mean_total")) / F.col("mean_total"))
                     .alias("buffer_over_mean_pct"))
@@ -228,7 +229,7 @@ def scenario_table(totals: DataFrame, n_claims: DataFrame, by: Sequence[str] = (
     q = total_quantiles(totals, [lvl for _, lvl in SCENARIOS], by)
     names = F.create_map(*[x for name, lvl in SCENARIOS for x in (F.lit(lvl), F.lit(name))])
     med = q.filter(F.col("level") == 0.5).select(*by, F.col("q").alias("_med"))
-    return (q.join(med, on=by).join(n_claims, on=by, how="left")
+    return (join_groups(join_groups(q, med, by), n_claims, by, "left")
             .select(*by, F.element_at(names, F.col("level")).alias("scenario"), "level",
                     F.col("q").alias("total"), (F.col("q") - F.col("_med")).alias("vs_expected"),
                     (F.col("q") / F.col("n_claims")).alias("per_claim")))
@@ -270,7 +271,7 @@ def reserve_plan(tvar: DataFrame, points: DataFrame, by: Sequence[str] = ("run_i
 
     p = tvar.groupBy(*by).agg(at("var", 0.95).alias("_v95"), at("var", 0.99).alias("_v99"),
                               at("tvar", 0.95).alias("_t95"), at("tvar", 0.99).alias("_t99"))
-    p = p.join(points.select(*by, "point_estimate"), on=by, how="left")
+    p = join_groups(p, points.select(*by, "point_estimate"), by, "left")
     return p.select(*by, F.col("_v95").alias("reserve"), F.col("_v95").alias("reinsurance_trigger"),
                     (F.col("_v95") - F.col("point_estimate")).alias("risk_margin"),
                     F.col("_v99").alias("regulatory_capital"), F.col("_t99").alias("stress_loss"),

@@ -27,8 +27,8 @@ def valid_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     instead of once per pass.
     """
     folder = claims_work_folder(spark, tables_dir, "valid_claims")
-    publish_once(spark, folder, lambda path: valid(spark, tables_dir).write.parquet(path))
-    return spark.read.parquet(folder)
+    return spark.read.parquet(publish_once(
+        spark, folder, lambda path: valid(spark, tables_dir).write.parquet(path)))
 
 
 def split_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,11 +43,11 @@ def score_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def claims_work_folder(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     """Work folder for outputs derived from this folder's claim_records (cached artifacts)."""
-    tag = input_fingerprint(table_path(tables_dir, "claim_records"))
+    tag = input_fingerprint(spark, table_path(tables_dir, "claim_records"))
     return work_folder(spark, "claims", tag, *parts)
 
 
 def claims_run_folder(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     """A fresh folder for the outputs of one run of a job on this folder's claims."""
-    tag = input_fingerprint(table_path(tables_dir, "claim_records"))
+    tag = input_fingerprint(spark, table_path(tables_dir, "claim_records"))
     return fresh_folder(spark, "claims", tag, *parts)

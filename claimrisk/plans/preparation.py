@@ -12,7 +12,7 @@ from claimrisk.operators.validation import quarantined_claims, validate_claims,
 from claimrisk.plans.common import claims_run_folder, claims_work_folder, records, split_valid, valid, valid_table
 from claimrisk.session import publish_once
 from claimrisk.schemas import CAT_COLUMNS, CONT_COLUMNS, FEATURES, INTAKE_CONT_COLUMNS
-from claimrisk.sources.tables import read_table
+from claimrisk.sources.tables import read_table, table_path
 
 
 def claims_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -41,7 +41,8 @@ def feature_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feat.feature_roles(records(spark, tables_dir))
+    """Role of each stored column, from the file's own schema."""
+    return feat.feature_roles(spark.read.parquet(table_path(tables_dir, "claim_records")))
 
 
 def fit_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,19 +100,23 @@ def log_transform_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.log_transform_effect(valid_table(spark, tables_dir), "loss")
 
 
+def prepared_folder(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of the shared preparation of these inputs, written on first use."""
+    return publish_once(spark, claims_work_folder(spark, tables_dir, "prepared"),
+                        lambda path: _prepare(spark, tables_dir, path))
+
+
 def prepared_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The written model input of claims_preparation (with the stored loss), preparing it
     first if absent."""
-    out = claims_work_folder(spark, tables_dir, "prepared")
-    publish_once(spark, out, lambda path: _prepare(spark, tables_dir, path))
-    return spark.read.parquet(f"{out}/splits")
+    return spark.read.parquet(f"{prepared_folder(spark, tables_dir)}/splits")
 
 
 def claims_preparation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Model input per valid claim: id, split, cat_codes, cont_values, log_loss.
 
-    Writes the splits as a folder partitioned by split, the vocabulary, the feature
-    order and the preparation summary, and returns the written splits. Without
+    Writes the splits as a folder partitioned by split, the claims left out because of their
+    loss (with the reason), the vocabulary, the feature order and the preparation summary, and returns the written splits. Without
     ``out_dir`` the shared preparation of these inputs is used, written on first use.
     """
     if out_dir is None:
@@ -121,6 +126,7 @@ def claims_preparation(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def _prepare(spark: SparkSession, tables_dir: str, out: str) -> None:
+    quarantined_claims(records(spark, tables_dir)).write.mode("overwrite").parquet(f"{out}/quarantine")
     v = valid_table(spark, tables_dir)
     vocab = feat.fit_vocabulary(v)
     vocab.write.mode("overwrite").parquet(f"{out}/vocabulary")

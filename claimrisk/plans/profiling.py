@@ -9,12 +9,12 @@ from claimrisk.functions.stats import finite
 from claimrisk.operators import profile
 from claimrisk.plans.common import claims_run_folder, records
 from claimrisk.schemas import CAT_COLUMNS, CONT_COLUMNS, NUMERIC_PROFILE_COLUMNS
-from claimrisk.sources.tables import packed_claims
+from claimrisk.sources.tables import packed_claims, table_path
 
 
 def table_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows and the number of columns of each stored type."""
-    return profile.table_overview(records(spark, tables_dir))
+    return profile.table_overview(spark.read.parquet(table_path(tables_dir, "claim_records")))
 
 
 def claims_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:

@@ -24,7 +24,7 @@ def claims_csv_roundtrip(spark: SparkSession, tables_dir: str, folder: str | Non
 def metrics_report_roundtrip(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Write one indented JSON metrics report per model and read all reports back as
     (model, section, metric, value) rows."""
-    tag = input_fingerprint(table_path(tables_dir, "model_scores"))
+    tag = input_fingerprint(spark, table_path(tables_dir, "model_scores"))
     folder = folder or fresh_folder(spark, "reports", tag, "model_metrics")
     metrics = E.regression_metrics(score_errors(spark, tables_dir))
     reports.write_reports(reports.model_reports(metrics, E.generalization_gap(metrics)), folder, "model")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrisk.functions.keyed import keyed_normal_sql, keyed_uniform_sql
+from claimrisk.functions.joins import join_groups
 from claimrisk.operators import evaluate as E
 from claimrisk.operators import risk as R
 from claimrisk.operators.profile import histogram
@@ -125,7 +126,7 @@ def portfolio_risk_simulation(spark: SparkSession, tables_dir: str, trials: int
     """Error model from candidate test predictions, simulation of a sampled portfolio, and
     the risk report as (metric, level, value) rows. Writes trial totals, per-claim 90%
     intervals and the nested risk report."""
-    tag = input_fingerprint(table_path(tables_dir, "model_scores"))
+    tag = input_fingerprint(spark, table_path(tables_dir, "model_scores"))
     out = out_dir or fresh_folder(spark, "risk", tag, f"portfolio_{n}_{trials}")
     e = score_errors(spark, tables_dir)
     model = _candidate_error_model(e)
@@ -206,7 +207,7 @@ def portfolio_tail_risk(spark: SparkSession, tables_dir: str, trials: int = 1000
     draws = R.simulate_loss_draws(claims, model["mu"], model["sigma"], trials, keep=["portfolio"])
     totals = R.materialize_totals(R.trial_totals(draws, by=["portfolio"]))
     tail = R.tail_value_at_risk(totals, levels, by=["portfolio"])
-    return (tail.join(points, on="portfolio", how="left")
+    return (join_groups(tail, points, "portfolio", "left")
             .select("portfolio", "level", "n_claims", "point_estimate", "var", "tvar",
                     F.when(F.col("point_estimate") != 0, F.lit(100.0) * (F.col("var") - F.col("point_estimate"))
                            / F.col("point_estimate")).alias("buffer_pct")))

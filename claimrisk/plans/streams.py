@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimrisk.plans.training import boosted_bundle, linear_bundle
 from claimrisk.schemas import CAT_COLUMNS, INTAKE_CONT_COLUMNS
-from claimrisk.session import input_fingerprint, work_folder
+from claimrisk.session import source_tag, work_folder
 from claimrisk.sources.tables import table_path
 from claimrisk.streaming import intake as S
 
@@ -32,8 +32,9 @@ def _source(spark, tables_dir):
 
 
 def _folder(spark, tables_dir, name):
-    tag = input_fingerprint(table_path(tables_dir, "claim_intake"), table_path(tables_dir, "claim_records"))
-    return work_folder(spark, "streams", tag, name)
+    """One folder per source path and job: it stays the same when files arrive, so that a job started
+    again reads only those. A file replaced in place is not read again."""
+    return work_folder(spark, "streams", source_tag(spark, table_path(tables_dir, "claim_intake")), name)
 
 
 def intake_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from claimrisk.operators import models as M
 from claimrisk.operators.evaluate import generalization_gap
 from claimrisk.operators.features import align_features, label_encode
 from claimrisk.plans.common import claims_run_folder, claims_work_folder, valid_table
-from claimrisk.plans.preparation import prepared_claims
+from claimrisk.plans.preparation import prepared_claims, prepared_folder
 from claimrisk.schemas import FEATURES
 from claimrisk.session import publish_once
 from claimrisk.sources import reports
@@ -28,8 +28,7 @@ def _bundle_folder(spark, tables_dir, kind):
 
 
 def _prepared_vocabulary(spark, tables_dir):
-    prepared_claims(spark, tables_dir)
-    return spark.read.parquet(claims_work_folder(spark, tables_dir, "prepared", "vocabulary"))
+    return spark.read.parquet(f"{prepared_folder(spark, tables_dir)}/vocabulary")
 
 
 def linear_bundle(spark: SparkSession, tables_dir: str) -> ModelBundle:
@@ -39,8 +38,7 @@ def linear_bundle(spark: SparkSession, tables_dir: str) -> ModelBundle:
     def fit(path):
         train = prepared_claims(spark, tables_dir).filter(F.col("split") == "train")
         save_bundle(spark, path, "linear", M.fit_linear(train), _prepared_vocabulary(spark, tables_dir), FEATURES)
-    publish_once(spark, folder, fit)
-    return load_bundle(spark, folder)
+    return load_bundle(spark, publish_once(spark, folder, fit))
 
 
 def boosted_bundle(spark: SparkSession, tables_dir: str) -> ModelBundle:
@@ -50,8 +48,7 @@ def boosted_bundle(spark: SparkSession, tables_dir: str) -> ModelBundle:
     def fit(path):
         train = prepared_claims(spark, tables_dir).filter(F.col("split") == "train")
         save_bundle(spark, path, "boosted", M.fit_boosted(train), _prepared_vocabulary(spark, tables_dir), FEATURES)
-    publish_once(spark, folder, fit)
-    return load_bundle(spark, folder)
+    return load_bundle(spark, publish_once(spark, folder, fit))
 
 
 def split_metrics(model, prepared: DataFrame, name: str) -> DataFrame:
@@ -72,6 +69,11 @@ def fit_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def baseline_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and save the baseline, evaluate it in dollars per split, write its metrics report."""
+    return spark.read.parquet(f"{baseline_report(spark, tables_dir)}/metrics")
+
+
+def baseline_report(spark: SparkSession, tables_dir: str) -> str:
+    """Folder with the baseline's metrics table and report, written on first use."""
     out = claims_work_folder(spark, tables_dir, "reports", "baseline")
 
     def evaluate(path):
@@ -79,8 +81,7 @@ def baseline_training(spark: SparkSession, tables_dir: str) -> DataFrame:
         split_metrics(b.model, prepared_claims(spark, tables_dir), "baseline").write.parquet(f"{path}/metrics")
         metrics = spark.read.parquet(f"{path}/metrics")
         reports.write_reports(reports.model_reports(metrics, generalization_gap(metrics)), f"{path}/report", "model")
-    publish_once(spark, out, evaluate)
-    return spark.read.parquet(f"{out}/metrics")
+    return publish_once(spark, out, evaluate)
 
 
 def fit_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +101,7 @@ def boosted_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and save the boosted model; write importances and a report with settings, the
     comparison with the baseline (read back from its report) and the top 10 features."""
     out = claims_work_folder(spark, tables_dir, "reports", "boosted")
-    publish_once(spark, out, lambda path: _boosted_report(spark, tables_dir, path))
+    out = publish_once(spark, out, lambda path: _boosted_report(spark, tables_dir, path))
     return spark.read.parquet(f"{out}/metrics")
 
 
@@ -111,9 +112,7 @@ def _boosted_report(spark: SparkSession, tables_dir: str, out: str) -> None:
     imp = M.feature_importance(b.model, b.feature_order, spark=spark)
     imp.write.parquet(f"{out}/feature_importance")
 
-    baseline_training(spark, tables_dir)
-    base = reports.read_reports(spark, claims_work_folder(spark, tables_dir, "reports", "baseline", "report"),
-                                reports.MODEL_REPORT_SCHEMA)
+    base = reports.read_reports(spark, f"{baseline_report(spark, tables_dir)}/report", reports.MODEL_REPORT_SCHEMA)
     # One-row summaries: the two test metrics and the ten top features.
     b_test = base.select(F.col("test_metrics.mae").alias("mae"), F.col("test_metrics.r2").alias("r2")).first()
     test = metrics.filter(F.col("split") == "test").select("mae", "r2").first()
@@ -157,10 +156,10 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, folder: str | None = N
     test claims with both: the prediction columns must agree."""
     from claimrisk.operators.features import train_test_split
     folder = folder or claims_run_folder(spark, tables_dir, "roundtrip", "linear")
-    fitted = linear_bundle(spark, tables_dir)
-    prepared = prepared_claims(spark, tables_dir).filter(F.col("split") == "test")
-    saved = M.score(fitted.model, prepared, ["id"]).select("id", F.col("pred_log").alias("pred_log_saved"))
-    save_bundle(spark, folder, "linear", fitted.model, fitted.vocabulary, fitted.feature_order)
+    prepared = prepared_claims(spark, tables_dir)
+    model = M.fit_linear(prepared.filter(F.col("split") == "train"))  # straight from the fit, never saved before
+    saved = M.score(model, prepared.filter(F.col("split") == "test"), ["id"]).select("id", F.col("pred_log").alias("pred_log_saved"))
+    save_bundle(spark, folder, "linear", model, _prepared_vocabulary(spark, tables_dir), FEATURES)
     reloaded = load_bundle(spark, folder)
     raw_test = train_test_split(valid_table(spark, tables_dir), "id").filter(F.col("split") == "test")
     encoded = label_encode(raw_test.select("id", "cat_values", "cont_values"), reloaded.vocabulary, key="id")

@@ -11,6 +11,7 @@ import hashlib
 import os
 import tempfile
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 DEFAULT_CONFIG = {
@@ -72,25 +73,40 @@ def work_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([_shared_root(spark), "claimrisk", *parts])
 
 
-def input_fingerprint(*paths: str) -> str:
-    """A short tag identifying a set of input files by path, size and modification time.
+def _hadoop(spark: SparkSession, path: str):
+    """(Hadoop's Path class, the path and its file system), whatever store it names."""
+    path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    hpath = path_class(path)
+    return path_class, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    Jobs use it to name the folder of a model trained on those inputs, so that a later
-    job on the same inputs reuses the model and a job on other inputs trains its own. The
-    library version is part of the tag, so a new version never reuses older artifacts.
+
+def input_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short tag identifying a set of input files by full path, size and modification time.
+
+    Jobs use it to name the folder of what they save for later jobs, so that those find it for
+    the same inputs and make their own for others. Files are listed by the store that holds
+    them, so replaced data gives a new tag anywhere. The library version is part of the tag.
     """
     from claimrisk import __version__
     digest = hashlib.sha1(__version__.encode())
     for path in paths:
-        digest.update(os.path.abspath(path).encode())
-        try:
-            stat = os.stat(path)
-            digest.update(f":{stat.st_size}:{int(stat.st_mtime)}".encode())
-        except OSError:
-            digest.update(b":?")
+        _, hpath, fs = _hadoop(spark, path)
+        digest.update(str(fs.makeQualified(hpath)).encode())
+        if fs.exists(hpath):
+            files, found = fs.listFiles(hpath, True), []
+            while files.hasNext():
+                f = files.next()
+                found.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+            digest.update("\n".join(sorted(found)).encode())
     return digest.hexdigest()[:16]
 
 
+def source_tag(spark: SparkSession, path: str) -> str:
+    """A short tag of a path alone, which stays the same while files arrive there."""
+    _, hpath, fs = _hadoop(spark, path)
+    return hashlib.sha1(str(fs.makeQualified(hpath)).encode()).hexdigest()[:16]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
@@ -106,23 +122,32 @@ def fresh_folder(spark: SparkSession, *parts: str) -> str:
 
 
 def publish_once(spark: SparkSession, folder: str, write) -> str:
-    """Make ``folder`` appear complete or not at all, written at most once.
+    """The folder of a saved artifact, written by ``write(path)`` if there is none yet.
 
-    ``write(path)`` writes the artifact into a private folder next to the target, which is
-    then renamed into place. If another job published the same artifact first, the rename
-    fails and that copy is used; the private folder, made by this call, is removed.
+    Every writer uses a folder of its own below ``folder``. A small pointer file, which can only
+    be created once, then names the one that counts. Nothing is renamed, so an artifact is whole as
+    soon as it can be found, on object stores too; of two racing writers the first one wins and
+    the other's copy is left unused.
     """
+    import time
     import uuid
-    if path_exists(spark, folder):
-        return folder
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = target.getFileSystem(conf)
-    fs.mkdirs(target.getParent())
-    private = f"{folder}.writing-{uuid.uuid4().hex[:12]}"
-    write(private)
-    moved = fs.rename(jvm.org.apache.hadoop.fs.Path(private), target)
-    if not moved:
-        fs.delete(jvm.org.apache.hadoop.fs.Path(private), True)
-    return folder
+    path_class, pointer, fs = _hadoop(spark, f"{folder}/CURRENT")
+    if not fs.exists(pointer):
+        name = f"copy-{uuid.uuid4().hex[:12]}"
+        write(f"{folder}/{name}")
+        try:
+            out = fs.create(pointer, False)
+        except Py4JJavaError:
+            if not fs.exists(pointer):  # not another writer's doing
+                raise
+        else:
+            out.write(bytearray(f"{name}\n".encode()))
+            out.close()
+    for _ in range(100):
+        stream = fs.open(pointer)
+        name = bytes(stream.readAllBytes()).decode()
+        stream.close()
+        if name.endswith("\n"):
+            return f"{folder}/{name.strip()}"
+        time.sleep(0.1)  # its writer has created it and is about to fill it
+    raise RuntimeError(f"{folder}/CURRENT was never filled: its writer was lost; remove that file")

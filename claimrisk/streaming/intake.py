@@ -32,10 +32,6 @@ from claimrisk.session import path_exists
 from claimrisk.sources.artifacts import ModelBundle
 from claimrisk.sources.tables import packed_intake
 
-# Repeated submissions arrive shortly after the original and share its received_at; state
-# for deduplication is kept this long past the newest arrival seen.
-DEDUP_DELAY = "2 days"
-
 
 def read_submissions(spark: SparkSession, source: str, glob: str | None = None,
                      files_per_batch: int | None = None) -> DataFrame:
@@ -48,22 +44,21 @@ def read_submissions(spark: SparkSession, source: str, glob: str | None = None,
     return reader.parquet(source)
 
 
-def distinct_submissions(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+def distinct_submissions(stream: DataFrame) -> DataFrame:
     """Drop repeated submissions by intake_id.
 
-    Repeats are exact copies, so they share received_at, and deduplicating on (intake_id,
-    received_at) under a watermark lets the state of old submissions expire. Files arrive in
-    received_at order, so a new submission is never older than the watermark (the newest
-    arrival minus ``delay``); only a repeat can be, and dropping it is what deduplication
-    wants anyway.
+    A submission can arrive at any time after others, so no watermark lets state expire: the
+    state store (RocksDB, on local disk) keeps one small key for each submission seen.
     """
-    return stream.withWatermark("received_at", delay).dropDuplicates(["intake_id", "received_at"])
+    return stream.dropDuplicates(["intake_id"])
 
 
 def _run(query, timeout: float | None):
-    query.awaitTermination(timeout)
-    if query.isActive:
+    """Wait until all available input is processed. After ``timeout`` seconds the query is stopped
+    with an error, as its table would be incomplete; a later run resumes from its progress."""
+    if not query.awaitTermination(timeout) and timeout is not None:
         query.stop()
+        raise TimeoutError(f"the stream had not processed all its input after {timeout} seconds")
     exc = query.exception()
     if exc is not None:
         raise exc

@@ -51,7 +51,28 @@ def test_publish_once_writes_whole_artifact_once(spark, scratch_dir):
     def write(path):
         calls.append(path)
         spark.range(3).write.parquet(path)
-    publish_once(spark, target, write)
-    publish_once(spark, target, write)
-    assert len(calls) == 1 and calls[0] != target
-    assert spark.read.parquet(target).count() == 3
+    first = publish_once(spark, target, write)
+    assert publish_once(spark, target, write) == first == calls[0] and len(calls) == 1
+    assert spark.read.parquet(first).count() == 3
+
+
+def test_of_two_racing_writers_one_artifact_counts(spark, scratch_dir):
+    from claimrisk.session import publish_once
+    target, inner = f"{scratch_dir}/raced", []
+
+    def slow(path):
+        # The other writer finishes while this one is still at work.
+        inner.append(publish_once(spark, target, lambda p: spark.range(2).write.parquet(p)))
+        spark.range(3).write.parquet(path)
+    assert publish_once(spark, target, slow) == inner[0]
+    assert spark.read.parquet(inner[0]).count() == 2
+
+
+def test_replaced_data_gets_another_tag(spark, scratch_dir):
+    from claimrisk.session import input_fingerprint, source_tag
+    path = f"file://{scratch_dir}/table"
+    spark.range(3).write.parquet(path)
+    before, source = input_fingerprint(spark, path), source_tag(spark, path)
+    assert input_fingerprint(spark, path) == before
+    spark.range(4).write.mode("overwrite").parquet(path)
+    assert input_fingerprint(spark, path) != before and source_tag(spark, path) == source

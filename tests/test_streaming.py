@@ -95,3 +95,14 @@ def test_merge_is_order_free_and_idempotent(spark, small, scratch_dir):
     rb = sorted(tuple(r) for r in read_current(spark, b).select(*cols).collect())
     assert ra == rb
     assert len(ra) == intake.select("claim_id").distinct().count()
+
+
+def test_late_submissions_are_not_lost(spark, small, scratch_dir):
+    intake = spark.read.schema(CLAIM_INTAKE_SCHEMA).parquet(f"{small}/claim_intake.parquet")
+    staged = _land(intake, f"{scratch_dir}/stage", 3)
+    landing, sink, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/sink", f"{scratch_dir}/ckpt"
+    for i in (2, 0, 1):  # the newest arrive first
+        _arrive(spark, staged, landing, i)
+        out = S.land_submissions(spark, landing, sink, ckpt)
+    ids = [r["intake_id"] for r in out.select("intake_id").collect()]
+    assert len(ids) == len(set(ids)) == intake.select("intake_id").distinct().count()
