@@ -277,3 +277,51 @@ def reserve_plan(tvar: DataFrame, points: DataFrame, by: Sequence[str] = ("run_i
                     F.col("_v99").alias("regulatory_capital"), F.col("_t99").alias("stress_loss"),
                     (F.col("_v99") - F.col("_v95")).alias("extra_capital"),
                     F.col("_t95").alias("loss_if_triggered"))
+
+
+def stop_loss_layers(totals: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFrame:
+    """Expected ceded loss, its spread and hit rate of two stop-loss layers per group.
+
+    The working layer runs from the 95 % to the 99 % VaR, the top layer from there without limit.
+    """
+    by = list(by)
+    var = value_at_risk(totals, [0.95, 0.99], by).groupBy(*by).agg(
+        F.max(F.when(F.col("level") == 0.95, F.col("var"))).alias("_v95"),
+        F.max(F.when(F.col("level") == 0.99, F.col("var"))).alias("_v99"))
+    layers = F.array(
+        F.struct(F.lit("working").alias("layer"), F.col("_v95").alias("attachment"),
+                 (F.col("_v99") - F.col("_v95")).alias("layer_limit")),
+        F.struct(F.lit("top").alias("layer"), F.col("_v99").alias("attachment"),
+                 F.lit(None).cast("double").alias("layer_limit")))
+    above = F.greatest(F.col("total") - F.col("attachment"), F.lit(0.0))
+    ceded = F.least(above, F.col("layer_limit"))  # least() passes over a NULL limit
+    return (join_groups(totals, var.select(*by, F.explode(layers).alias("_l")).select(*by, "_l.*"), by)
+            .groupBy(*by, "layer", "attachment", "layer_limit")
+            .agg(F.avg(ceded).alias("expected_ceded"), F.stddev_pop(ceded).alias("std_ceded"),
+                 (F.lit(100.0) * F.avg((F.col("total") > F.col("attachment")).cast("double"))).alias("hit_pct"))
+            .withColumn("rate_on_line_pct", F.when(F.col("layer_limit") != 0,
+                                                   F.lit(100.0) * F.col("expected_ceded") / F.col("layer_limit"))))
+
+
+def allocate_tail(draws: DataFrame, portfolios: DataFrame, level: float = 0.99) -> DataFrame:
+    """Split each run's expected loss and tail loss over the portfolios of its claims.
+
+    ``portfolios`` is (claim_id, portfolio), one row per claim; claims it lacks belong to the
+    portfolio NULL. Draws are summed per claim before they meet their portfolio.
+    """
+    totals = trial_totals(draws)
+    var = value_at_risk(totals, [level])
+    trials = (join_groups(totals, var.select("run_id", "var"), "run_id")
+              .select("run_id", "trial", "total", (F.col("total") >= F.col("var")).alias("_tail")))
+    runs = trials.groupBy("run_id").agg(F.count(F.lit(1)).alias("_n"), F.count_if("_tail").alias("_n_tail"),
+                                        F.avg(F.when(F.col("_tail"), F.col("total"))).alias("_tvar"))
+    claims = (draws.join(trials.drop("total"), ["run_id", "trial"]).groupBy("run_id", "claim_id")
+              .agg(F.sum("loss").alias("_loss"), F.sum(F.when(F.col("_tail"), F.col("loss"))).alias("_in_tail")))
+    shares = (claims.join(portfolios, "claim_id", "left").groupBy("run_id", "portfolio")
+              .agg(F.count(F.lit(1)).alias("n_claims"), F.coalesce(F.sum("_loss"), F.lit(0.0)).alias("_loss"),
+                   F.coalesce(F.sum("_in_tail"), F.lit(0.0)).alias("_in_tail")))
+    return (shares.join(runs, "run_id")
+            .select("run_id", "portfolio", "n_claims", (F.col("_loss") / F.col("_n")).alias("expected_loss"),
+                    (F.col("_in_tail") / F.col("_n_tail")).alias("tail_loss"), "_tvar")
+            .withColumn("tail_share_pct", F.when(F.col("_tvar") != 0, F.lit(100.0) * F.col("tail_loss") / F.col("_tvar")))
+            .drop("_tvar"))

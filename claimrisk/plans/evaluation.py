@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimrisk.operators import evaluate as E
@@ -22,6 +22,14 @@ def prediction_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
         "claim_id", "model", "split", "actual", "pred", "residual", "log_residual", "abs_error", "pct_error")
 
 
+def prediction_examples(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The first ``k`` test claims of each model with predicted and actual loss."""
+    first = Window.partitionBy("model").orderBy("claim_id")
+    return (score_errors(spark, tables_dir).filter(F.col("split") == "test")
+            .withColumn("_place", F.row_number().over(first)).filter(F.col("_place") <= k)
+            .select("model", "claim_id", "actual", "pred", "abs_error"))
+
+
 def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.regression_metrics(score_errors(spark, tables_dir))
 
@@ -309,3 +317,10 @@ m AS ({_metrics_sql('model, split, portfolio', '(SELECT * FROM e)')})
 SELECT m.model, m.split, m.portfolio, p.line_of_business, m.n, m.mae, m.rmse, m.r2, m.mape
 FROM m LEFT JOIN portfolios p ON p.portfolio = m.portfolio
 """
+
+PREDICTION_EXAMPLES_SQL = """
+SELECT model, claim_id, any_value(actual) AS actual, exp(any_value(pred_log)) - 1 AS pred,
+       abs(any_value(actual) - (exp(any_value(pred_log)) - 1)) AS abs_error
+FROM model_scores WHERE split = 'test' AND pred_log IS NOT NULL GROUP BY model, claim_id
+QUALIFY row_number() OVER (PARTITION BY model ORDER BY claim_id) <= 5
+"""

@@ -137,6 +137,19 @@ def score_encoded(spark: SparkSession, tables_dir: str) -> DataFrame:
         "id", "split", "pred_log", "pred", F.expm1("log_loss").alias("actual"))
 
 
+def own_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both saved models' predictions for every valid claim, written as a table shaped like model_scores.
+
+    Evaluation and risk operators take such a table, so they run on the library's own models too."""
+    def score(path):
+        prepared = prepared_claims(spark, tables_dir)
+        for name, b in (("baseline", linear_bundle(spark, tables_dir)), ("boosted", boosted_bundle(spark, tables_dir))):
+            (M.score(b.model, prepared, ["id", "split", "loss"])
+             .select(F.col("id").alias("claim_id"), F.lit(name).alias("model"), "split", F.col("loss").alias("actual"),
+                     "pred_log").write.mode("append").parquet(path))
+    return spark.read.parquet(publish_once(spark, claims_work_folder(spark, tables_dir, "own_model_scores"), score))
+
+
 def score_submissions(bundle: ModelBundle, intake: DataFrame, keep) -> DataFrame:
     """Score raw submissions end to end: align to the training features (absent as 0),
     encode with the bundle's vocabulary (NULL as 'nan', unseen as 0) and predict."""

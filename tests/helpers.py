@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("claim_records", "claim_intake", "model_scores", "loss_draws", "portfolios")
+TABLES = ("claim_records", "claim_intake", "model_scores", "loss_draws", "claim_payments", "portfolios")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

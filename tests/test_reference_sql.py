@@ -2,7 +2,7 @@
 
 import pytest
 
-from claimrisk.plans import evaluation, preparation, profiling, roundtrips, simulation, streams, triage
+from claimrisk.plans import evaluation, preparation, profiling, reserving, roundtrips, simulation, streams, triage
 
 from helpers import assert_matches, duck
 
@@ -67,6 +67,10 @@ CASES = [
     (evaluation.metrics_by_portfolio, evaluation.METRICS_BY_PORTFOLIO_SQL),
     (evaluation.residual_model_by_band, evaluation.RESIDUAL_MODEL_BY_BAND_SQL),
     (evaluation.model_ranking, evaluation.MODEL_RANKING_SQL),
+    (evaluation.prediction_examples, evaluation.PREDICTION_EXAMPLES_SQL),
+    (reserving.loss_triangle, reserving.LOSS_TRIANGLE_SQL),
+    (reserving.reinsurance_pricing, reserving.REINSURANCE_PRICING_SQL),
+    (reserving.capital_allocation, reserving.CAPITAL_ALLOCATION_SQL),
     (streams.intake_dedup_stream, streams.INTAKE_DEDUP_STREAM_SQL),
 ]
 
