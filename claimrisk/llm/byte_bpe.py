@@ -31,8 +31,9 @@ _matches = regex.compile(SPLIT_PATTERN).findall
 
 NEVER = 1 << 60
 
-# Answers about token pairs kept per worker process.
+# Answers about token pairs, and encoded words, kept per worker process.
 PAIR_ENTRIES = 500_000
+MATCH_ENTRIES = 200_000
 
 
 class Vocabulary:
@@ -47,7 +48,7 @@ class Vocabulary:
         self.reachable = {token: rank for token, rank in ranks.items() if len(token) == 1 or parts[rank]}
         self.right_edge = {rank: self._edge(rank, parts, 1) for rank in self.reachable.values()}
         self.left_edge = {rank: self._edge(rank, parts, 0) for rank in self.reachable.values()}
-        self.pairs: dict[tuple[int, int], bool] = {}  # what may_follow has found so far
+        self.pairs: dict[int, bool] = {}  # what may_follow has found so far, by left << 32 | right
 
     @classmethod
     def parse(cls, rank_file: bytes) -> Vocabulary:
@@ -80,7 +81,7 @@ class Vocabulary:
         """True when merging the bytes of both tokens together leaves exactly these two."""
         if len(self.pairs) >= PAIR_ENTRIES:
             self.pairs.clear()
-        self.pairs[left, right] = apart = self._stay_apart(left, right)
+        self.pairs[left << 32 | right] = apart = self._stay_apart(left, right)
         return apart
 
     def _stay_apart(self, left: int, right: int) -> bool:
@@ -107,15 +108,17 @@ class PrefixEncoding:
         data, last, known = self.data, self._last, self.vocabulary.reachable
         pairs, follows, longest = self.vocabulary.pairs, self.vocabulary.may_follow, self.vocabulary.longest
         for end in range(start + 1, len(data) + 1):
-            for begin in range(end - 1, max(0, end - longest) - 1, -1):  # most last tokens are short
+            for begin in range(end - 1, max(-1, end - longest - 1), -1):  # most last tokens are short
                 token = known.get(data[begin:end])
-                if token is not None:
-                    if begin:
-                        pair = last[begin - 1], token
-                        fits = pairs[pair] if pair in pairs else follows(*pair)
-                    if not begin or fits:
-                        last.append(token)
-                        break
+                if token is None:
+                    continue
+                if begin:
+                    left = last[begin - 1]
+                    fits = pairs.get(left << 32 | token)
+                    if not (follows(left, token) if fits is None else fits):
+                        continue
+                last.append(token)
+                break
 
     def replace(self, start: int, end: int, new: bytes) -> None:
         """Replace ``data[start:end]``; prefixes that end before ``start`` keep their entries."""
@@ -165,6 +168,8 @@ class TextCodec:
     def __init__(self, rank_file: bytes) -> None:
         self.vocabulary = Vocabulary.parse(rank_file)
         self._pieces = PieceCache(self._encode_pieces)
+        # A word comes with and without punctuation, as different pieces with one match in common.
+        self._encode_match = functools.lru_cache(MATCH_ENTRIES)(lambda data: PrefixEncoding(self.vocabulary, data).ids())
 
     def _encode_pieces(self, texts: list[str]) -> Iterator[bytes]:
         known = self.vocabulary.ranks
@@ -174,7 +179,7 @@ class TextCodec:
                 data = match.encode()
                 whole = known.get(data)
                 if whole is None:
-                    ids += PrefixEncoding(self.vocabulary, data).ids()
+                    ids += self._encode_match(data)
                 else:
                     ids.append(whole)
             yield struct.pack(f"<{len(ids)}I", *ids)

@@ -16,8 +16,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _WHITE_RUN = re.compile(r"\s\s")
 _INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
-# Entries kept per worker process; beyond it the cache starts afresh, so memory stays bounded.
-CACHE_ENTRIES = 800_000
+# Entries per generation of a worker's cache; two are kept, so memory stays bounded.
+CACHE_ENTRIES = 350_000
 
 
 def cut(text: str) -> list[str]:
@@ -39,22 +39,27 @@ def surface(key: str) -> str:
 
 
 class PieceCache:
-    """What an encoder returns for each piece, computed once per distinct piece."""
+    """What an encoder returns for each piece, computed once per distinct piece.
 
-    def __init__(self, encode: Callable[[list[str]], Iterable], known: dict | None = None,
-                 entries: int = CACHE_ENTRIES) -> None:
-        self._encode, self._known, self._entries = encode, known or {}, entries
-        self._cache = dict(self._known)
+    When the cache is full a new generation begins. Pieces still found in the last one move over,
+    so frequent words are never encoded again and rare ones are forgotten.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Iterable], known: dict | None = None) -> None:
+        self._encode, self._known = encode, known or {}
+        self._cache, self._last = dict(self._known), {}
 
     def __call__(self, text: str) -> list:
         """The encoder's results for the pieces of ``text``, in order."""
         keys = cut(text)
         found = list(map(self._cache.get, keys))
         if None in found:
-            if len(self._cache) > self._entries + len(self._known):
-                self._cache = dict(self._known)
-            new = {k for k, value in zip(keys, found) if value is None}
-            learned = dict(zip(new, self._encode([surface(k) for k in new])))
+            if len(self._cache) > CACHE_ENTRIES + len(self._known):
+                self._cache, self._last = dict(self._known), self._cache
+            missing = {k for k, value in zip(keys, found) if value is None}
+            learned = {k: self._last[k] for k in missing if k in self._last}
+            new = [k for k in missing if k not in learned]
+            learned.update(zip(new, self._encode([surface(k) for k in new])))
             self._cache.update(learned)
             found = [learned[k] if value is None else value for k, value in zip(keys, found)]
         return found
