@@ -35,9 +35,9 @@ ENTRY = ("url_key string, captured_at string, record_id string, url string, reco
 _ENTRY_COLUMNS = [c.split()[0] for c in ENTRY.split(", ")]
 
 
-def base32_sha1(data: Column) -> Column:
-    """The SHA-1 of a column in base 32, as WARC digests are written: 5 hex digits make 4 of base 32."""
-    digits = [F.lpad(F.conv(F.substring(F.sha1(data), i, 5), 16, 32), 4, "0") for i in range(1, 41, 5)]
+def base32(hex_digest: Column) -> Column:
+    """A hexadecimal SHA-1 in base 32, as WARC digests are written: 5 hex digits make 4 of base 32."""
+    digits = [F.lpad(F.conv(F.substring(hex_digest, i, 5), 16, 32), 4, "0") for i in range(1, 41, 5)]
     return F.translate(F.upper(F.concat(*digits)), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
@@ -54,7 +54,7 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: st
     ensure_checkpoint_dir(pages.sparkSession)
     payload = F.coalesce(payload_col, F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload"),
-                        base32_sha1(payload).alias("digest"), F.octet_length(payload).alias("bytes"),
+                        F.sha1(payload).alias("digest"), F.octet_length(payload).alias("bytes"),
                         F.coalesce(date if date is not None else F.lit(None).cast("timestamp"),
                                    F.current_timestamp()).alias("date"))
     repeated = (rows.where(F.col("bytes") >= min_revisit_bytes).groupBy("digest")
@@ -70,7 +70,7 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: st
         line("WARC-Record-ID", uri("id")),
         line("WARC-Target-URI", F.coalesce(F.regexp_replace("url", r"\s", "%20"), F.translate(uri("id"), "<>", ""))),
         line("WARC-Date", F.date_format(F.to_utc_timestamp("date", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
-        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
+        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32(F.col("digest")))),
         F.when(revisit, F.concat(line("WARC-Refers-To", uri("first")), line("WARC-Profile", F.lit(
             "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")))).otherwise(""),
         line("Content-Type", F.lit("application/http; msgtype=response")), line("Content-Length", length.cast("string")),
