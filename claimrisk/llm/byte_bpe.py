@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import functools
 import hashlib
+import os
 import struct
 import unicodedata
 from collections.abc import Iterator
@@ -168,24 +169,27 @@ class TextCodec:
     def __init__(self, rank_file: bytes) -> None:
         self.vocabulary = Vocabulary.parse(rank_file)
         self._pieces = PieceCache(self._encode_pieces)
-        # A word comes with and without punctuation, as different pieces with one match in common.
-        self._encode_match = functools.lru_cache(MATCH_ENTRIES)(lambda data: PrefixEncoding(self.vocabulary, data).ids())
-
-    def _encode_pieces(self, texts: list[str]) -> Iterator[bytes]:
-        known = self.vocabulary.ranks
-        for text in texts:
-            ids: list[int] = []
-            for match in split_text(text):
-                data = match.encode()
-                whole = known.get(data)
-                if whole is None:
-                    ids += self._encode_match(data)
-                else:
-                    ids.append(whole)
-            yield struct.pack(f"<{len(ids)}I", *ids)
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(self._pieces(text))
+        # Packed ids of matches. A word comes with and without punctuation, in different pieces.
+        self._tokens = {token: struct.pack("<I", rank) for token, rank in self.vocabulary.ranks.items()}
+        self._words = dict(self._tokens)
+
+    def _encode_pieces(self, pieces: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        matches = [[match.encode() for match in split_text(piece.decode())] for piece in pieces]
+        if len(self._words) > MATCH_ENTRIES + len(self._tokens):
+            self._words = dict(self._tokens)
+        words = self._words
+        # In sorted order a word shares its first bytes with the one before it, and their entries stay.
+        encoding = PrefixEncoding(self.vocabulary)
+        for word in sorted({m for found in matches for m in found if m not in words}):
+            same = len(os.path.commonprefix((encoding.data, word)))
+            encoding.replace(same, len(encoding.data), word[same:])
+            ids = encoding.ids()
+            words[word] = struct.pack(f"<{len(ids)}I", *ids)
+        return ((piece, b"".join(map(words.__getitem__, found))) for piece, found in zip(pieces, matches))
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of every text; a null one has none."""
+        return self._pieces.joined(texts)
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.vocabulary.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -213,8 +217,7 @@ def encode_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", te
         codec = _codec(ranks.value)
         for batch in batches:
             encoded, decoded = [], []
-            for text in batch.column(1):
-                ids = codec.encode(text.as_py() or "")
+            for ids in codec.encode(batch.column(1)):
                 encoded.append(ids)
                 decoded.append(hashlib.sha256(codec.decode(ids)).hexdigest())
             yield pa.RecordBatch.from_arrays(

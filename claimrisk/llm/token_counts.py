@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import functools
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,31 +17,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from claimrisk.llm.pieces import PieceCache, surface
+from claimrisk.llm.pieces import LibraryEncoder, PieceCache
 
 
-def library_lengths(tokenizer: Tokenizer, texts: list[str]) -> list[int]:
-    return [len(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+def library_lengths(tokenizer_json: str) -> Callable[[list[bytes]], Iterator[tuple[bytes, int]]]:
+    """A function that pairs pieces with their token counts."""
+    library = LibraryEncoder(tokenizer_json)
 
+    def lengths(pieces: list[bytes]) -> Iterator[tuple[bytes, int]]:
+        pieces, _, ends = library(pieces)
+        return zip(pieces, np.diff(ends, prepend=0).tolist())
 
-def frequent_lengths(tokenizer: Tokenizer) -> tuple[str, bytes]:
+    return lengths
+
+
+def frequent_lengths(tokenizer_json: str) -> tuple[str, bytes]:
     """Frequent words and their token counts, as one string and one byte per word.
 
     Byte-pair merges are learned from the most frequent words first, so the words that are
     themselves vocabulary entries are the frequent ones. The table is therefore no larger
     than the vocabulary, whatever the corpus.
     """
+    tokenizer = Tokenizer.from_str(tokenizer_json)
     spaced = tokenizer.decoder.decode
     words = {text[1:] for token in tokenizer.get_vocab() if token[:1] == "Ġ" and (text := spaced([token]))[:1] == " "}
-    words = sorted(w for w in words if w and not any(c.isspace() or c == "�" for c in w))
-    return " ".join(words), np.array(library_lengths(tokenizer, [surface(w) for w in words]), np.uint8).tobytes()
+    words = [w for w in words if w and not any(c.isspace() or c == "\ufffd" for c in w)]
+    lengths = dict(library_lengths(tokenizer_json)([f" {w}".encode() for w in words]))
+    return b"".join(lengths).decode(), bytes(lengths.values())
 
 
 @functools.lru_cache(maxsize=2)
 def _counter(tokenizer_json: str, words: str, lengths: bytes) -> PieceCache:
     """One cache per worker process, so that later tasks find it warm."""
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    return PieceCache(functools.partial(library_lengths, tokenizer), known=dict(zip(words.split(" "), lengths)))
+    known = {f" {word}".encode(): n for word, n in zip(words[1:].split(" "), lengths)}
+    return PieceCache(library_lengths(tokenizer_json), known)
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024, id_col: str = "doc_id",
@@ -59,15 +68,18 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024, id_col
         raise ValueError("token counts need a byte-level tokenizer without normalizer")
     definition |= {"truncation": None, "padding": None}
     source = json.dumps(definition)
-    table = docs.sparkSession.sparkContext.broadcast((source, *frequent_lengths(Tokenizer.from_str(source))))
+    table = docs.sparkSession.sparkContext.broadcast((source, *frequent_lengths(source)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = _counter(*table.value)
+        cache = _counter(*table.value)
         for batch in batches:
-            counts = [sum(count(text.as_py() or "")) for text in batch.column(1)]
+            counts = [np.zeros(0, np.int64)]
+            for lengths, pieces, first in cache.blocks(batch.column(1)):
+                before = np.append(0, np.cumsum(np.array(lengths, np.int64)[pieces]))
+                counts.append(np.diff(before[first]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.compute.binary_length(batch.column(1).fill_null("")).cast(pa.int64()),
-                 pa.array(counts, pa.int64())], names=["id", "n_bytes", "n_tokens"])
+                 pa.array(np.concatenate(counts))], names=["id", "n_bytes", "n_tokens"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
     counted = docs.select(id_col, text_col).mapInArrow(run, f"id {id_type}, n_bytes long, n_tokens long")

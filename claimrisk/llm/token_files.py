@@ -22,9 +22,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from claimrisk.llm.pieces import PieceCache
+from claimrisk.llm.pieces import LibraryEncoder, PieceCache
 
 BLOCK_IDS = 500_000
 
@@ -68,11 +67,12 @@ def unpack_ids(table: bytes, control: bytes, data: bytes, count: int) -> np.ndar
 @functools.lru_cache(maxsize=2)
 def _encoder(tokenizer_json: str) -> PieceCache:
     """Little-endian 32-bit ids of each piece; one cache per worker process."""
-    tokenizer = Tokenizer.from_str(tokenizer_json)
+    library = LibraryEncoder(tokenizer_json)
 
-    def encode(texts: list[str]) -> Iterator[bytes]:
-        for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield struct.pack(f"<{len(e.ids)}I", *e.ids)
+    def encode(pieces: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        pieces, ids, ends = library(pieces)
+        data, ends = ids.tobytes(), (4 * ends).tolist()
+        return zip(pieces, (data[a:b] for a, b in zip([0, *ends], ends)))
 
     return PieceCache(encode)
 
@@ -114,9 +114,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         size = 0
         for batch in batches:
             key_arrow = batch.schema.field(0).type
-            for key, text in zip(batch.column(0), batch.column(1)):
+            for key, ids in zip(batch.column(0), encode.joined(batch.column(1))):
                 keys.append(key.as_py())
-                texts.append(b"".join(encode(text.as_py() or "")) + end)
+                texts.append(ids + end)
                 size += len(texts[-1]) // 4
                 if size >= BLOCK_IDS:
                     yield block()

@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -40,8 +41,8 @@ def test_prefix_encoding_equals_the_library(ranks):
         base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())})
     rng = random.Random(1)
     made = ["".join(rng.choice("aabehinorst  \n\t'é中.,1") for _ in range(rng.randint(0, 40))) for _ in range(3000)]
-    for text in [t or "" for t in TEXTS] + made + ["a՘b", "\U0003d000"]:
-        ids = codec.encode(text)
+    texts = [t or "" for t in TEXTS] + made + ["a՘b", "\U0003d000"]
+    for text, ids in zip(texts, codec.encode(pa.array(texts)), strict=True):
         assert ids == np.array(library.encode_ordinary(text), "<u4").tobytes(), text
         assert codec.decode(ids) == text.encode()
 
@@ -73,6 +74,17 @@ def test_counts_equal_the_library(docs, folder):
         assert (r.n_bytes, r.n_tokens, r.over_limit) == (len(text.encode()), n, n > 1024)
 
 
+def test_pieces_have_the_ids_of_the_whole_text(folder):
+    with open(f"{folder}/byte_bpe_50k.json", encoding="utf-8") as f:
+        source = f.read()
+    library, rng = Tokenizer.from_str(source), random.Random(2)
+    parts = ["a", "b's", "The", "quick", " ", " ", "  ", "\n", "\t", "\r\n", "é", "中", "\u00a0", "\u3000", "\x1c", "1", ".,", "<",
+             "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(5000)]
+    for text, ids in zip(texts, token_files._encoder(source).joined(pa.array(texts)), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_packed_values_round_trip():
     rng = np.random.default_rng(1)
     for n in (0, 1, 3, 4, 5, 1000):
