@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 TREES = 12
 BITS = 64
 # Candidates (over all trees, repeats counted) after which a query stops shortening its prefixes.
-CANDIDATES = 12_000
+CANDIDATES = 14_000
 # Vectors in one forest, and queries searched in one task.
 FOREST_ROWS = 20_000
 QUERY_ROWS = 5_000
