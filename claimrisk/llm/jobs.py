@@ -62,7 +62,7 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chance of each document to enter a training mix, and the documents drawn."""
     docs = _table(spark, tables_dir, "documents")
     return mixing.mix_documents(docs.withColumns({"topic": mixing.topic("text"), "tokens": mixing.tokens("text")})
-                                .drop("text", "n_chars"))
+                                .drop("text", "n_chars"), budget=mixing.BUDGET)
 
 
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
