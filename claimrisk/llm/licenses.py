@@ -55,6 +55,10 @@ NOTICES = (
     Notice("gpl", "under the gnu general public license", ("gnu", "general")),
     Notice("cc-by-nc", "licensed under cc by nc", ("cc", "by", "nc")),
     Notice("all-rights-reserved", "all rights reserved", (), errors=1),
+    # The exact phrases themselves, whatever stands before them.
+    Notice("mit", "under the mit license", ("mit",)),
+    Notice("apache-2", "apache license version 2", ("apache", "2")),
+    Notice("cc-by-nc", "cc by nc", ("nc",), errors=1),
 )
 
 
@@ -66,12 +70,15 @@ class _Search:
             _GAP.join(map(regex.escape, seed.split(" "))) for seed in n.seeds()))) for n in notices]
         # A seed's longest word tells most texts apart with a plain substring search.
         self._words = [{max(seed.split(" "), key=len) for seed in n.seeds()} for n in notices]
+        self._exact = [[regex.compile(rf"{w}(?<![0-9a-z]{w})(?![0-9a-z])") for w in n.exact] for n in notices]
 
-    def find(self, text: str) -> list[tuple[str, int, int, int]]:
-        """(label, start, end, edits) of every notice in a lower-cased text, by position."""
+    def find(self, text: str) -> list[tuple[str, int, int, int, float]]:
+        """(label, start, end, edits, edits per character) of every notice in a lower-cased text, by position.
+
+        Of notices with the same label that overlap, the one that starts first counts."""
         found = []
-        for (notice, pattern, seeds), words in zip(self._notices, self._words):
-            if not any(w in text for w in words):
+        for (notice, pattern, seeds), words, exact in zip(self._notices, self._words, self._exact):
+            if not any(w in text for w in words) or not all(w.search(text) for w in exact):
                 continue
             reach, done = 2 * len(notice.text), 0
             for hit in seeds.finditer(text):
@@ -79,9 +86,15 @@ class _Search:
                     continue
                 match = pattern.search(text, max(done, hit.start() - reach), hit.end() + reach)
                 if match and set(notice.exact) <= set(regex.split(_GAP, match.group())):
-                    found.append((notice.label, match.start(), match.end(), sum(match.fuzzy_counts)))
+                    edits = sum(match.fuzzy_counts)
+                    found.append((notice.label, match.start(), match.end(), edits, edits / len(notice.text)))
                     done = match.end()
-        return sorted(found, key=lambda f: f[1:])
+        apart, ends = [], {}
+        for f in sorted(found, key=lambda f: (f[1], -f[2])):
+            if f[1] >= ends.get(f[0], 0):
+                apart.append(f)
+                ends[f[0]] = f[2]
+        return apart
 
 
 def _phrase_places(hashes: np.ndarray, words: Words, phrase: str) -> np.ndarray:
@@ -131,8 +144,7 @@ def license_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices:
                 n_words, places, base = _base(block, phrases)
                 whole, cuts = block.data.tobytes(), block.offsets.tolist()
                 spans = [search.find(whole[a:b].decode()) for a, b in zip(cuts, cuts[1:])]
-                lengths = {n.label: len(n.text) for n in notices}
-                score = [1.0 if b else max((1 - s[3] / lengths[s[0]] for s in f), default=0.0)
+                score = [1.0 if b else max((1 - s[4] for s in f), default=0.0)
                          for b, f in zip(base, spans)]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(block.first, len(block)), pa.array(n_words, pa.int64()),
