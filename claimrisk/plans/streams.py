@@ -56,9 +56,9 @@ def intake_scoring_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payout_forecast_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pending-payout forecast kept current from the submission stream (linear model)."""
-    base = _folder(spark, tables_dir, "payout_forecast")
+    base = _folder(spark, tables_dir, "payout_submissions")
     source, glob = _source(spark, tables_dir)
-    return S.payout_forecast_stream(spark, linear_bundle(spark, tables_dir), source, f"{base}/forecast",
+    return S.payout_forecast_stream(spark, linear_bundle(spark, tables_dir), source, f"{base}/table",
                                     f"{base}/checkpoint", glob=glob)
 
 

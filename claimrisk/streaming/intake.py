@@ -9,24 +9,18 @@ that replaying a batch leaves them unchanged.
   through the file sink's commit log).
 - ``score_submissions_stream``: each distinct submission scored on its own with a saved
   model; one output folder per micro-batch, overwritten if the batch is replayed.
-- ``payout_forecast_stream``: per-claim current state in the state store; each batch
-  emits only the changes (a claim leaving, entering or moving within the pending payout
-  sums), which are folded into a small forecast table versioned by batch.
+- ``payout_forecast_stream``: the newest submission of each claim in a micro-batch, scored
+  and appended as one output folder; the forecast is worked out from them on reading.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from claimrisk.operators import models as M
-from claimrisk.operators.features import align_features, label_encode
-from claimrisk.operators.triage import PENDING_STATUSES, month_start, tier
+from claimrisk.operators.features import align_features
+from claimrisk.operators.triage import current_claims, payout_forecast, tier
 from claimrisk.schemas import CLAIM_INTAKE_SCHEMA
 from claimrisk.session import path_exists
 from claimrisk.sources.artifacts import ModelBundle
@@ -96,83 +90,26 @@ def score_submissions_stream(spark: SparkSession, bundle: ModelBundle, source: s
     return spark.read.parquet(sink).select("intake_id", "claim_id", "received_at", "pred_log", "pred", "tier")
 
 
-_STATE_SCHEMA = T.StructType([
-    T.StructField("received_at", T.TimestampType()), T.StructField("intake_id", T.LongType()),
-    T.StructField("portfolio", T.StringType()), T.StructField("month", T.DateType()),
-    T.StructField("pending", T.BooleanType()), T.StructField("pred", T.DoubleType()),
-])
-_DELTA_SCHEMA = T.StructType([
-    T.StructField("portfolio", T.StringType()), T.StructField("month", T.DateType()),
-    T.StructField("d_claims", T.LongType()), T.StructField("d_payout", T.DoubleType()),
-])
-
-
-def _claim_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a claim's new submissions into its state; emit the change to the pending sums."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.sort_values(["received_at", "intake_id"]).iloc[-1]
-    old = state.get if state.exists else None
-    if old is not None and (old[0], old[1]) >= (newest["received_at"], newest["intake_id"]):
-        return
-    out = []
-    if old is not None and old[4]:
-        out.append((old[2], old[3], -1, -float(old[5])))
-    pending = bool(newest["pending"])
-    if pending:
-        out.append((newest["portfolio"], newest["month"], 1, float(newest["pred"])))
-    state.update((newest["received_at"], int(newest["intake_id"]), newest["portfolio"], newest["month"],
-                  pending, float(newest["pred"])))
-    if out:
-        yield pd.DataFrame(out, columns=["portfolio", "month", "d_claims", "d_payout"])
-
-
-def payout_forecast_stream(spark: SparkSession, bundle: ModelBundle, source: str, forecast: str, checkpoint: str,
+def payout_forecast_stream(spark: SparkSession, bundle: ModelBundle, source: str, sink: str, checkpoint: str,
                            glob: str | None = None, files_per_batch: int | None = None,
                            timeout: float | None = None) -> DataFrame:
     """Keep the pending-payout forecast per portfolio and month of report current as
-    submissions stream in; corrections replace their claim's earlier state."""
-    stream = read_submissions(spark, source, glob, files_per_batch)
-    aligned = align_features(stream, keep=["claim_id", "intake_id", "received_at", "reported_at", "portfolio",
-                                           "status"])
-    encoded = label_encode(aligned, bundle.vocabulary, key="intake_id")
-    scored = M.score(bundle.model, encoded, ["claim_id", "intake_id", "received_at", "reported_at", "portfolio",
-                                              "status"])
-    prepared = scored.select("claim_id", "intake_id", "received_at", "portfolio",
-                             month_start("reported_at").alias("month"),
-                             F.coalesce(F.col("status").isin(*PENDING_STATUSES), F.lit(False)).alias("pending"),
-                             "pred")
-    changes = prepared.groupBy("claim_id").applyInPandasWithState(
-        _claim_changes, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        prev = _latest_version(spark, forecast, before=batch_id)
-        base = spark.read.parquet(prev) if prev else spark.createDataFrame([], _DELTA_SCHEMA)
-        merged = (base.unionByName(batch).groupBy("portfolio", "month")
-                  .agg(F.sum("d_claims").alias("d_claims"), F.sum("d_payout").alias("d_payout"))
-                  .filter(F.col("d_claims") != 0))
-        merged.coalesce(1).write.mode("overwrite").parquet(f"{forecast}/version={batch_id:09d}")
-
-    q = (changes.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
-         .outputMode("append").trigger(availableNow=True).start())
+    submissions stream in; corrections replace their claim's earlier state.
+
+    A batch is encoded and scored as a table of its own, because a large vocabulary is applied
+    with joins and groups that a stream does not allow.
+    """
+    keep = ["claim_id", "intake_id", "received_at", "reported_at", "portfolio", "status"]
+
+    def score_batch(batch: DataFrame, batch_id: int) -> None:
+        newest = current_claims(batch, with_count=False)
+        scored = M.score_raw_claims(bundle.model, bundle.vocabulary, align_features(newest, keep=keep),
+                                    key="intake_id", keep=keep)
+        scored.write.mode("overwrite").parquet(f"{sink}/batch={batch_id:09d}")
+
+    q = (read_submissions(spark, source, glob, files_per_batch).writeStream.foreachBatch(score_batch)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(q, timeout)
-    latest = _latest_version(spark, forecast)
-    if latest is None:
+    if not path_exists(spark, sink):
         return spark.createDataFrame([], "portfolio string, month date, n_claims bigint, expected_payout double")
-    return spark.read.parquet(latest).select("portfolio", "month", F.col("d_claims").alias("n_claims"),
-                                             F.col("d_payout").alias("expected_payout"))
-
-
-def _latest_version(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    names = []
-    for s in fs.listStatus(path):
-        name = str(s.getPath().getName())
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")):
-            v = int(name.split("=", 1)[1])
-            if before is None or v < before:
-                names.append((v, name))
-    return f"{folder}/{max(names)[1]}" if names else None
+    return payout_forecast(current_claims(spark.read.parquet(sink).drop("batch"), with_count=False))

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from claimrisk.operators import features
 from claimrisk.operators.triage import payout_forecast
 from claimrisk.plans import training, triage
 from claimrisk.plans.triage import merge_submissions, read_current
@@ -64,7 +65,9 @@ def test_scoring_stream_scores_each_submission_once(spark, small, scratch_dir):
     assert all(got[k] == pytest.approx(want[k], rel=1e-12) for k in want)
 
 
-def test_payout_stream_equals_batch_forecast(spark, small, scratch_dir):
+@pytest.mark.parametrize("inline_limit", [features.INLINE_VOCABULARY_LIMIT, 0])
+def test_payout_stream_equals_batch_forecast(spark, small, scratch_dir, monkeypatch, inline_limit):
+    monkeypatch.setattr(features, "INLINE_VOCABULARY_LIMIT", inline_limit)
     bundle = training.linear_bundle(spark, small)
     intake = spark.read.schema(CLAIM_INTAKE_SCHEMA).parquet(f"{small}/claim_intake.parquet")
     staged = _land(intake, f"{scratch_dir}/stage", 3)
