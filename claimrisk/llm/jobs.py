@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimrisk.llm import (byte_bpe, captures, licenses, mixing, neighbours, quality, sharding, similar_texts,
-                           token_counts, token_files)
+from claimrisk.llm import (byte_bpe, captures, collocations, languages, licenses, mixing, neighbours, quality, sharding,
+                           similar_texts, token_counts, token_files)
 from claimrisk.session import fresh_folder
 
 
@@ -79,3 +79,17 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every 20th one."""
     vectors = _table(spark, tables_dir, "embeddings")
     return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0)
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language in the documents."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the two thirds that aren't held out."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    models = languages.fit_models(docs.where(~held_out))
+    return languages.identify_languages(docs, models).select("doc_id", held_out.alias("held_out"), "lang_pred", "score",
+                                                             "rejected", "cross_entropy")
