@@ -10,4 +10,4 @@ The package is organised by what the code does:
 - ``streaming`` Structured Streaming jobs over arriving claim submissions
 """
 
-__version__ = "0.1.1"
+__version__ = "0.2.0"

@@ -33,3 +33,25 @@ def loss_triangle(submissions: DataFrame, payments: DataFrame) -> DataFrame:
     return (grid.join(sums, ["report_month", "age"], "left")
             .select("report_month", "age", "n_claims", amount.cast("double").alias("paid"),
                     F.sum(amount).over(upto).cast("double").alias("cumulative_paid")))
+
+
+def chain_ladder(triangle: DataFrame) -> DataFrame:
+    """Project each report month's paid losses to their final amount from the development of older months.
+
+    ``triangle`` comes from ``loss_triangle``. From one age to the next, paid losses grow by the
+    factor that all months with both ages show together (1 where they had paid nothing). Returns
+    report_month, n_claims, age (the last one known), paid, to_ultimate (the product of the factors
+    still ahead), ultimate and reserve = ultimate - paid, which may be negative. Nothing is assumed
+    to develop after the largest age in the triangle.
+    """
+    months = Window.partitionBy("report_month").orderBy("age")
+    steps = triangle.withColumn("_next", F.lead("cumulative_paid").over(months))
+    both = F.col("_next").isNotNull()
+    base = F.sum(F.when(both, F.col("cumulative_paid")))
+    factors = steps.groupBy("age").agg(F.when(base != 0, F.sum("_next") / F.nullif(base, F.lit(0.0))).otherwise(1.0).alias("_factor"))
+    ahead = Window.partitionBy(F.lit(0)).orderBy(F.desc("age"))  # one row per month of age
+    factors = factors.select("age", F.product("_factor").over(ahead).alias("to_ultimate"))
+    ultimate = F.col("cumulative_paid") * F.col("to_ultimate")
+    return (steps.where(~both).join(factors, "age")
+            .select("report_month", "n_claims", "age", F.col("cumulative_paid").alias("paid"), "to_ultimate",
+                    F.round(ultimate, 2).alias("ultimate"), F.round(ultimate - F.col("cumulative_paid"), 2).alias("reserve")))

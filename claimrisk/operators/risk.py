@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimrisk.functions.joins import join_groups
-from claimrisk.functions.keyed import DEFAULT_SEED, keyed_uniform, normal_from_digest
+from claimrisk.functions.keyed import DEFAULT_SEED, keyed_normal, keyed_uniform
 
 VAR_LEVELS = (0.75, 0.9, 0.95, 0.99)
 # Named loss scenarios: (name, percentile level of the trial totals).
@@ -66,13 +66,10 @@ def _as_col(x) -> Column:
     return x if isinstance(x, Column) else F.lit(float(x))
 
 
-def simulate_loss_draws(portfolio: DataFrame, mu, sigma, trials: int = 10_000, seed: int = DEFAULT_SEED,
-                        key: str = "claim_id", keep: Sequence[str] = (), n_claims: int | None = None) -> DataFrame:
-    """One row per (trial, claim): loss = max(exp(pred_log + mu + sigma*z) - 1, 0).
+def _claim_trials(portfolio: DataFrame, trials: int, key: str, keep: Sequence[str], n_claims: int | None) -> DataFrame:
+    """One row per (trial, claim), generated in the task that holds the claim.
 
-    The portfolio is hash-partitioned by claim so that each task generates the trials of
-    its own claims; results do not depend on the partition count. ``mu`` and ``sigma``
-    are numbers or one-value columns.
+    Claims are hash-partitioned, whatever their number; results do not depend on the partition count.
     """
     if n_claims is None:
         n_claims = portfolio.count()
@@ -82,13 +79,52 @@ def simulate_loss_draws(portfolio: DataFrame, mu, sigma, trials: int = 10_000, s
     # hashed key keeps the optimizer from treating an upstream partitioning by the same key
     # (often a handful of rows after a dedup) as good enough.
     spread = portfolio.select(key, "pred_log", *keep).repartition(parts, F.xxhash64(key))
-    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit("mc"), F.col("trial").cast("string"),
-                               F.col(key).cast("string")))
-    z = normal_from_digest(digest)
-    loss = F.greatest(F.expm1(F.col("pred_log") + _as_col(mu) + _as_col(sigma) * z), F.lit(0.0))
-    return (spread.select(key, "pred_log", *keep,
-                          F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(trials).cast("bigint"))).alias("trial"))
-            .select("trial", key, *keep, loss.alias("loss")))
+    return spread.select(key, "pred_log", *keep,
+                         F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(trials).cast("bigint"))).alias("trial"))
+
+
+def _loss(error: Column, mu, sigma) -> Column:
+    return F.greatest(F.expm1(F.col("pred_log") + _as_col(mu) + _as_col(sigma) * error), F.lit(0.0))
+
+
+def simulate_loss_draws(portfolio: DataFrame, mu, sigma, trials: int = 10_000, seed: int = DEFAULT_SEED,
+                        key: str = "claim_id", keep: Sequence[str] = (), n_claims: int | None = None) -> DataFrame:
+    """One row per (trial, claim): loss = max(exp(pred_log + mu + sigma*z) - 1, 0).
+
+    ``mu`` and ``sigma`` are numbers or one-value columns.
+    """
+    z = keyed_normal("mc", "trial", key, seed=seed)
+    return _claim_trials(portfolio, trials, key, keep, n_claims).select("trial", key, *keep, _loss(z, mu, sigma).alias("loss"))
+
+
+def correlated_draws(portfolio: DataFrame, mu, sigma, rho: float, trials: int = 1000, seed: int = DEFAULT_SEED,
+                     key: str = "claim_id", group: str = "portfolio") -> DataFrame:
+    """One row per (trial, claim) with two losses: ``loss``, where claims of one ``group`` share a shock in
+    each trial, and ``loss_independent``, the draw of ``simulate_loss_draws``.
+
+    ``rho`` is the correlation of two claims' errors within a group. The shared shock is keyed by
+    trial and group (NULL as the empty text), so every task computes it on its own.
+    """
+    own = keyed_normal("mc", "trial", key, seed=seed)
+    shared = keyed_normal("shock", "trial", F.coalesce(F.col(group), F.lit("")), seed=seed)
+    return _claim_trials(portfolio, trials, key, [group], None).select(
+        "trial", key, group, _loss(math.sqrt(rho) * shared + math.sqrt(1 - rho) * own, mu, sigma).alias("loss"),
+        _loss(own, mu, sigma).alias("loss_independent"))
+
+
+def correlation_stress(totals: DataFrame, points: DataFrame, levels: Sequence[float] = (0.95, 0.99),
+                       by: Sequence[str] = ("scope", "portfolio")) -> DataFrame:
+    """Per book and level: var and tvar of ``total``, var_independent of ``total_independent``, and the uplift in percent.
+
+    ``points`` gives n_claims and point_estimate per book.
+    """
+    by = list(by)
+    tail = tail_value_at_risk(totals, levels, by)
+    alone = (value_at_risk(totals.select(*by, F.col("total_independent").alias("total")), levels, by)
+             .withColumnRenamed("var", "var_independent"))
+    uplift = F.lit(100.0) * (F.col("var") - F.col("var_independent")) / F.nullif("var_independent", F.lit(0.0))
+    return join_groups(join_groups(tail, alone, [*by, "level"]), points, by).select(
+        *by, "level", "n_claims", "point_estimate", "var", "tvar", "var_independent", uplift.alias("uplift_pct"))
 
 
 def distinct_draws(draws: DataFrame) -> DataFrame:

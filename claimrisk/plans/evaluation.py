@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from claimrisk.operators import evaluate as E
 from claimrisk.operators.triage import tier
 from claimrisk.plans.common import records, score_errors
-from claimrisk.sources.tables import read_table
+from claimrisk.session import input_fingerprint, publish_once, work_folder
+from claimrisk.sources import reports
+from claimrisk.sources.tables import read_table, table_path
 
 
 def inverse_target(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,6 +108,16 @@ def claim_portfolios(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records(spark, tables_dir).select(F.col("id").alias("claim_id"), "portfolio").dropDuplicates(["claim_id"])
 
 
+def saved_metrics(spark: SparkSession, tables_dir: str) -> str:
+    """Folder with one metrics report per model of model_scores, written on first use."""
+    tag = input_fingerprint(spark, table_path(tables_dir, "model_scores"))
+
+    def write(path):
+        metrics = E.regression_metrics(score_errors(spark, tables_dir))
+        reports.write_reports(reports.model_reports(metrics, E.generalization_gap(metrics)), path, "model")
+    return publish_once(spark, work_folder(spark, "scores", tag, "metrics"), write)
+
+
 def metrics_by_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error metrics per model, split and portfolio (NULL portfolio its own group), with the
     portfolio's line of business. The portfolio dimension is small and fixed, so it is

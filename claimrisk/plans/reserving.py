@@ -15,6 +15,11 @@ def loss_triangle(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    read_table(spark, tables_dir, "claim_payments"))
 
 
+def chain_ladder_reserve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What claims already reported will still cost, by month of report."""
+    return reserving.chain_ladder(loss_triangle(spark, tables_dir))
+
+
 def reinsurance_pricing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What two stop-loss layers above the 95 % VaR would cost on average, per simulation run."""
     draws = risk.distinct_draws(read_table(spark, tables_dir, "loss_draws"))
@@ -41,6 +46,18 @@ SELECT m AS report_month, age::INT AS age, n AS n_claims, coalesce(paid, 0)::DOU
 FROM g LEFT JOIN s USING (m, age)
 """
 
+CHAIN_LADDER_RESERVE_SQL = f"""
+WITH t AS ({LOSS_TRIANGLE_SQL}),
+s AS (SELECT *, lead(cumulative_paid) OVER (PARTITION BY report_month ORDER BY age) AS later FROM t),
+f AS (SELECT age, CASE WHEN sum(cumulative_paid) <> 0 THEN sum(later) / sum(cumulative_paid) ELSE 1 END AS factor
+      FROM s WHERE later IS NOT NULL GROUP BY age),
+m AS (SELECT * FROM s WHERE later IS NULL),
+u AS (SELECT m.*, coalesce((SELECT product(factor) FROM f WHERE f.age >= m.age), 1) AS to_ultimate FROM m)
+SELECT report_month, n_claims, age, cumulative_paid AS paid, to_ultimate,
+       round(cumulative_paid * to_ultimate, 2) AS ultimate, round(cumulative_paid * to_ultimate - cumulative_paid, 2) AS reserve
+FROM u
+"""
+
 _TOTALS_SQL = """d AS (SELECT * FROM loss_draws QUALIFY row_number() OVER (PARTITION BY run_id, trial, claim_id) = 1),
 t AS (SELECT run_id, trial, coalesce(sum(loss), 0) AS total FROM d GROUP BY ALL),
 q AS (SELECT run_id, quantile_cont(total, 0.95) AS v95, quantile_cont(total, 0.99) AS v99 FROM t GROUP BY run_id)"""

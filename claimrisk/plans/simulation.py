@@ -17,10 +17,12 @@ from claimrisk.operators import evaluate as E
 from claimrisk.operators import risk as R
 from claimrisk.operators.profile import histogram
 from claimrisk.operators.features import train_test_split
-from claimrisk.plans.common import records, score_errors
-from claimrisk.plans.evaluation import ERRORS_SQL, claim_portfolios
+from claimrisk.plans.common import claims_run_folder, records, score_errors
+from claimrisk.plans.evaluation import ERRORS_SQL, claim_portfolios, saved_metrics
 from claimrisk.plans.preparation import VALID_CLAIMS_SQL
+from claimrisk.plans.training import boosted_report, own_model_scores
 from claimrisk.session import fresh_folder, input_fingerprint
+from claimrisk.sources import reports
 from claimrisk.sources.tables import read_table, table_path
 
 CANDIDATE = "candidate"
@@ -128,6 +130,7 @@ def portfolio_risk_simulation(spark: SparkSession, tables_dir: str, trials: int
     intervals and the nested risk report."""
     tag = input_fingerprint(spark, table_path(tables_dir, "model_scores"))
     out = out_dir or fresh_folder(spark, "risk", tag, f"portfolio_{n}_{trials}")
+    metrics = reports.read_reports(spark, saved_metrics(spark, tables_dir), reports.MODEL_REPORT_SCHEMA)
     e = score_errors(spark, tables_dir)
     model = _candidate_error_model(e)
     model.write.mode("overwrite").parquet(f"{out}/error_model")
@@ -162,13 +165,13 @@ def portfolio_risk_simulation(spark: SparkSession, tables_dir: str, trials: int
             .unionByName(_metric_rows(coverage, ["coverage_pct"]))
             .unionByName(_metric_rows(scen, ["scenario"], "level")))
     rows.coalesce(1).write.mode("overwrite").parquet(f"{out}/metrics")
-    _write_risk_report(spark, f"{out}/metrics", f"{out}/report", n_claims, trials)
+    _write_risk_report(spark, f"{out}/metrics", f"{out}/report", n_claims, trials,
+                       metrics.where(F.col("model_name") == CANDIDATE))
     return spark.read.parquet(f"{out}/metrics")
 
 
-def _write_risk_report(spark, metrics_path, report_path, n_claims, trials):
-    """Nest the flat risk metrics into one indented JSON report."""
-    from claimrisk.sources.reports import write_reports
+def _write_risk_report(spark, metrics_path, report_path, n_claims, trials, model_metrics):
+    """Nest the flat risk metrics, and the saved metrics of the model behind them, into one indented JSON report."""
     m = spark.read.parquet(metrics_path)
 
     def scalar(name):
@@ -190,7 +193,9 @@ def _write_risk_report(spark, metrics_path, report_path, n_claims, trials):
         F.struct(scalar("coverage_pct").alias("coverage_90pct_interval")).alias("calibration"),
         by_level("scenario").alias("scenarios"),
     ).withColumn("report", F.lit("portfolio_risk"))
-    write_reports(report, report_path, "report")
+    model = model_metrics.agg(F.first(F.struct("model_name", "train_metrics", "test_metrics")).alias("model"))  # one row
+    report = report.join(F.broadcast(model))
+    reports.write_reports(report, report_path, "report")
 
 
 def portfolio_tail_risk(spark: SparkSession, tables_dir: str, trials: int = 1000,
@@ -213,6 +218,56 @@ def portfolio_tail_risk(spark: SparkSession, tables_dir: str, trials: int = 1000
                            / F.col("point_estimate")).alias("buffer_pct")))
 
 
+def portfolio_correlation_stress(spark: SparkSession, tables_dir: str, rho: float = 0.25, trials: int = 1000,
+                                 levels=(0.95, 0.99)) -> DataFrame:
+    """How much more the tail costs when the claims of a portfolio share a shock: every portfolio
+    as a book of its own, and all claims together."""
+    e = score_errors(spark, tables_dir)
+    model = _candidate_error_model(e).first()
+    claims = (e.filter((F.col("model") == CANDIDATE) & (F.col("split") == "test"))
+              .join(claim_portfolios(spark, tables_dir), on="claim_id", how="inner")
+              .select("claim_id", "portfolio", "pred_log", "pred").checkpoint())
+    draws = R.correlated_draws(claims, model["mu"], model["sigma"], rho, trials)
+    sums = [F.sum("total").alias("total"), F.sum("total_independent").alias("total_independent")]
+    by_portfolio = R.materialize_totals(
+        draws.withColumnsRenamed({"loss": "total", "loss_independent": "total_independent"}).groupBy("portfolio", "trial").agg(*sums))
+    whole = [F.lit("all").alias("scope"), F.lit(None).cast("string").alias("portfolio")]
+    totals = by_portfolio.select(F.lit("portfolio").alias("scope"), "*").unionByName(
+        by_portfolio.groupBy("trial").agg(*sums).select(*whole, "*"))
+    sizes = [F.count(F.lit(1)).alias("n_claims"), F.sum("pred").alias("point_estimate")]
+    points = claims.groupBy("portfolio").agg(*sizes).select(F.lit("portfolio").alias("scope"), "*").unionByName(
+        claims.agg(*sizes).where("n_claims > 0").select(*whole, "*"))
+    return R.correlation_stress(totals, points, levels)
+
+
+def own_model_risk(spark: SparkSession, tables_dir: str, trials: int = 10_000, levels=R.VAR_LEVELS,
+                   out_dir: str | None = None) -> DataFrame:
+    """Risk of the test claims as the library's own boosted model sees them: VaR, TVaR and capital
+    buffer per level. Writes them with the model's saved metrics as one nested report."""
+    out = out_dir or claims_run_folder(spark, tables_dir, "own_model_risk")
+    metrics = reports.read_reports(spark, f"{boosted_report(spark, tables_dir)}/report", reports.MODEL_REPORT_SCHEMA)
+    scores = own_model_scores(spark, tables_dir).where("model = 'boosted' and split = 'test'")
+    error = F.log1p("actual") - F.col("pred_log")
+    point = scores.agg(F.avg(error).alias("mu"), F.stddev_pop(error).alias("sigma"), F.count(F.lit(1)).alias("n_claims"),
+                       F.sum(F.expm1("pred_log")).alias("point_estimate"), F.sum("actual").alias("actual_total")).first()
+    draws = R.simulate_loss_draws(scores, point["mu"], point["sigma"], trials, n_claims=point["n_claims"])
+    totals = R.materialize_totals(R.trial_totals(draws, by=()).withColumn("run", F.lit(1)))
+    estimate = F.lit(point["point_estimate"])
+    (R.tail_value_at_risk(totals, levels, by=["run"])
+     .select("level", F.lit(point["n_claims"]).cast("bigint").alias("n_claims"), estimate.alias("point_estimate"),
+             F.lit(point["actual_total"]).alias("actual_total"), "var", "tvar",
+             (F.lit(100.0) * (F.col("var") - estimate) / F.nullif(estimate, F.lit(0.0))).alias("buffer_pct"))
+     .coalesce(1).write.parquet(f"{out}/risk"))
+    risk = spark.read.parquet(f"{out}/risk")
+    by_level = risk.agg(F.array_sort(F.collect_list(F.struct("level", "var", "tvar", "buffer_pct"))).alias("risk"))
+    model = metrics.select(F.struct("model_name", "train_metrics", "test_metrics").alias("model"))
+    reports.write_reports(model.join(F.broadcast(by_level)).select(
+        F.lit("own_model_risk").alias("report"), F.struct(
+            F.lit(trials).alias("n_simulations"), F.lit(point["n_claims"]).alias("n_claims"), F.lit(point["mu"]).alias("residual_mean"),
+            F.lit(point["sigma"]).alias("residual_std")).alias("configuration"), "model", "risk"), f"{out}/report", "report")
+    return risk
+
+
 def severity_reserve_entry(spark: SparkSession, tables_dir: str, trials: int = 1000,
                            levels=R.VAR_LEVELS) -> DataFrame:
     """How much to reserve for the test portfolio: a one-feature log-linear model of claim

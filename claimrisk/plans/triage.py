@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimrisk.operators import drift
 from claimrisk.operators import triage as U
-from claimrisk.plans.common import claims_run_folder, claims_work_folder, score_errors
+from claimrisk.plans.common import claims_run_folder, claims_work_folder, score_errors, valid_table
 from claimrisk.plans.training import split_metrics, boosted_bundle, linear_bundle, score_submissions
 from claimrisk.plans.preparation import prepared_claims
 from claimrisk.schemas import CAT_COLUMNS, INTAKE_CONT_COLUMNS
+from claimrisk.session import ensure_checkpoint_dir
 from claimrisk.sources.tables import packed_intake, read_table
 
 CURRENT_COLUMNS = ["intake_id", "portfolio", "reported_at", "received_at", "status", "channel", "note"]
@@ -20,8 +22,8 @@ def _intake(spark, tables_dir) -> DataFrame:
 
 
 def current_submissions(intake: DataFrame) -> DataFrame:
-    """Per claim the newest submission, all stored columns (flat), no count."""
-    return U.current_claims(intake, with_count=False)
+    """Per claim the newest submission without its note and channel (flat), no count."""
+    return U.current_claims(intake, columns=[c for c in intake.columns if c not in ("note", "channel")], with_count=False)
 
 
 def route_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,6 +45,15 @@ def payout_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.payout_forecast(_scored_current(spark, tables_dir, linear_bundle(spark, tables_dir)))
 
 
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each feature of the new claims has moved from the claims that the models were trained on."""
+    new = U.current_claims(packed_intake(_intake(spark, tables_dir), nan_as_null=True), with_count=False,
+                           columns=["intake_id", "received_at", "cat_values", "cont_values"])
+    ensure_checkpoint_dir(spark)
+    return drift.feature_drift(valid_table(spark, tables_dir), new.select("cat_values", "cont_values").checkpoint(),
+                               new_conts=INTAKE_CONT_COLUMNS)
+
+
 def batch_severity_scoring(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the current state of every new claim with the saved boosted model and assign a
     handling tier; writes the scored claims and the loaded model's test-split metrics."""
@@ -52,7 +63,7 @@ def batch_severity_scoring(spark: SparkSession, tables_dir: str, out_dir: str |
         "claim_id", "intake_id", "portfolio", "status", "pred_log", "pred", U.tier(F.col("pred")).alias("tier"))
     scored.write.mode("overwrite").parquet(f"{out}/scored_claims")
     test = prepared_claims(spark, tables_dir).filter(F.col("split") == "test")
-    split_metrics(bundle.model, test, "boosted").write.mode("overwrite").parquet(f"{out}/test_metrics")
+    split_metrics(bundle, test, "boosted").write.mode("overwrite").parquet(f"{out}/test_metrics")
     return spark.read.parquet(f"{out}/scored_claims")
 
 

@@ -1,4 +1,4 @@
-"""Saved model bundles: the fitted MLlib model, its category vocabulary and feature order.
+"""Saved model bundles: the fitted model, its category vocabulary and feature order.
 
 Everything is written with Spark's own writers, so a bundle can live on any storage the
 cluster shares and be loaded by a later job that did not fit it.
@@ -8,12 +8,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.regression import GBTRegressionModel, LinearRegressionModel
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-
-_MODEL_KINDS = {"linear": LinearRegressionModel, "boosted": GBTRegressionModel}
+from claimrisk.operators.boosting import BoostedModel
 
 
 @dataclass
@@ -26,7 +24,10 @@ class ModelBundle:
 
 def save_bundle(spark: SparkSession, folder: str, kind: str, model, vocabulary: DataFrame,
                 feature_order: list[str]) -> None:
-    model.write().overwrite().save(f"{folder}/model")
+    if kind == "boosted":
+        model.save(spark, f"{folder}/model")
+    else:
+        model.write().overwrite().save(f"{folder}/model")
     vocabulary.select("column_name", "value", "code").write.mode("overwrite").parquet(f"{folder}/vocabulary")
     (spark.createDataFrame(list(enumerate(feature_order, start=1)), "position int, feature string")
      .coalesce(1).write.mode("overwrite").parquet(f"{folder}/feature_order"))
@@ -35,11 +36,8 @@ def save_bundle(spark: SparkSession, folder: str, kind: str, model, vocabulary:
 
 def load_bundle(spark: SparkSession, folder: str) -> ModelBundle:
     kind = spark.read.json(f"{folder}/kind").first()["kind"]
-    model = _MODEL_KINDS[kind].load(f"{folder}/model")
+    model = (BoostedModel.load(spark, f"{folder}/model") if kind == "boosted"
+             else LinearRegressionModel.load(f"{folder}/model"))
     vocabulary = spark.read.parquet(f"{folder}/vocabulary")
     order = [r["feature"] for r in spark.read.parquet(f"{folder}/feature_order").orderBy("position").collect()]
     return ModelBundle(kind, model, vocabulary, order)
-
-
-def vocabulary_size(vocabulary: DataFrame) -> int:
-    return vocabulary.select(F.count(F.lit(1))).first()[0]

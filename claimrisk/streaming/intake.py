@@ -77,7 +77,7 @@ def score_submissions_stream(spark: SparkSession, bundle: ModelBundle, source: s
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         aligned = align_features(batch, keep=["intake_id", "claim_id", "received_at"])
         scored = M.score_raw_claims(bundle.model, bundle.vocabulary, aligned, key="intake_id",
-                                    keep=["intake_id", "claim_id", "received_at"])
+                                    keep=["intake_id", "claim_id", "received_at"], order=bundle.feature_order)
         (scored.withColumn("tier", tier(F.col("pred")))
          .write.mode("overwrite").parquet(f"{sink}/batch={batch_id:09d}"))
 
@@ -104,7 +104,7 @@ def payout_forecast_stream(spark: SparkSession, bundle: ModelBundle, source: str
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         newest = current_claims(batch, with_count=False)
         scored = M.score_raw_claims(bundle.model, bundle.vocabulary, align_features(newest, keep=keep),
-                                    key="intake_id", keep=keep)
+                                    key="intake_id", keep=keep, order=bundle.feature_order)
         scored.write.mode("overwrite").parquet(f"{sink}/batch={batch_id:09d}")
 
     q = (read_submissions(spark, source, glob, files_per_batch).writeStream.foreachBatch(score_batch)

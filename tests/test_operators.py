@@ -244,6 +244,7 @@ def test_sample_claims_per_group(spark):
 
 
 def test_boosted_trees_beat_least_squares_on_planted_nonlinear_data(spark):
+    from claimrisk.operators.boosting import BoostedSettings
     from claimrisk.operators.models import fit_boosted, fit_linear, score
     # Made-up data for the test: a step in one code, an interaction and a square.
     rng = np.random.default_rng(11)
@@ -261,4 +262,4 @@ def test_boosted_trees_beat_least_squares_on_planted_nonlinear_data(spark):
     def mae(model):
         s = score(model, test, ["id", "log_loss"]).select(F.avg(F.abs(F.col("log_loss") - F.col("pred_log")))).first()
         return s[0]
-    assert mae(fit_boosted(train, trees=20)) < 0.8 * mae(fit_linear(train))
+    assert mae(fit_boosted(train, settings=BoostedSettings(trees=20))) < 0.8 * mae(fit_linear(train))

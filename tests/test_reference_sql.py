@@ -69,6 +69,7 @@ CASES = [
     (evaluation.model_ranking, evaluation.MODEL_RANKING_SQL),
     (evaluation.prediction_examples, evaluation.PREDICTION_EXAMPLES_SQL),
     (reserving.loss_triangle, reserving.LOSS_TRIANGLE_SQL),
+    (reserving.chain_ladder_reserve, reserving.CHAIN_LADDER_RESERVE_SQL),
     (reserving.reinsurance_pricing, reserving.REINSURANCE_PRICING_SQL),
     (reserving.capital_allocation, reserving.CAPITAL_ALLOCATION_SQL),
     (streams.intake_dedup_stream, streams.INTAKE_DEDUP_STREAM_SQL),
