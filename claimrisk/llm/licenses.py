@@ -7,6 +7,8 @@ around a hit does the regex library match the whole notice with a bounded number
 
 from __future__ import annotations
 
+import bisect
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +25,7 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 # ASCII characters other than digits and lower-case letters part words.
 SEPARATORS = np.zeros(256, bool)
 SEPARATORS[[*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]] = True
-_GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = regex.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
 @dataclass(frozen=True)
@@ -44,8 +46,8 @@ class Notice:
         return [self.text[a:b].strip() for a, b in zip(cuts, cuts[1:])]
 
     def pattern(self) -> regex.Pattern:
-        body = _GAP.join(map(regex.escape, self.text.split(" ")))
-        return regex.compile(rf"(?<![0-9a-z])(?:{body}){{e<={self.errors}}}(?![0-9a-z])", regex.BESTMATCH)
+        return regex.compile(rf"(?<![0-9a-z])(?:{regex.escape(self.text, literal_spaces=True)}){{e<={self.errors}}}(?![0-9a-z])",
+                             regex.BESTMATCH)
 
 
 NOTICES = (
@@ -66,8 +68,7 @@ class _Search:
     """Candidate search and verification for a set of notices."""
 
     def __init__(self, notices: tuple[Notice, ...]) -> None:
-        self._notices = [(n, n.pattern(), regex.compile("|".join(
-            _GAP.join(map(regex.escape, seed.split(" "))) for seed in n.seeds()))) for n in notices]
+        self._notices = [(n, n.pattern(), regex.compile("|".join(map(regex.escape, n.seeds())))) for n in notices]
         # A seed's longest word tells most texts apart with a plain substring search.
         self._words = [{max(seed.split(" "), key=len) for seed in n.seeds()} for n in notices]
         self._exact = [[regex.compile(rf"{w}(?<![0-9a-z]{w})(?![0-9a-z])") for w in n.exact] for n in notices]
@@ -75,20 +76,27 @@ class _Search:
     def find(self, text: str) -> list[tuple[str, int, int, int, float]]:
         """(label, start, end, edits, edits per character) of every notice in a lower-cased text, by position.
 
-        Of notices with the same label that overlap, the one that starts first counts."""
-        found = []
+        Of notices with the same label that overlap, the one that starts first counts. Notices are
+        looked for among the words alone, whatever stands between them."""
+        found, plain = [], None
         for (notice, pattern, seeds), words, exact in zip(self._notices, self._words, self._exact):
             if not any(w in text for w in words) or not all(w.search(text) for w in exact):
                 continue
+            if plain is None:
+                words_at = [m.span() for m in _WORD.finditer(text)]
+                plain = " ".join(text[a:b] for a, b in words_at)
+                plain_at = list(itertools.accumulate((b - a + 1 for a, b in words_at), initial=0))
             reach, done = 2 * len(notice.text), 0
-            for hit in seeds.finditer(text):
+            for hit in seeds.finditer(plain):
                 if hit.start() < done:
                     continue
-                match = pattern.search(text, max(done, hit.start() - reach), hit.end() + reach)
-                if match and set(notice.exact) <= set(regex.split(_GAP, match.group())):
-                    edits = sum(match.fuzzy_counts)
-                    found.append((notice.label, match.start(), match.end(), edits, edits / len(notice.text)))
-                    done = match.end()
+                match = pattern.search(plain, max(done, hit.start() - reach), hit.end() + reach)
+                if match and set(notice.exact) <= set(match.group().split(" ")):
+                    edits, done = sum(match.fuzzy_counts), match.end()
+                    first, last = (bisect.bisect_right(plain_at, p) - 1 for p in (match.start(), done - 1))
+                    found.append((notice.label, words_at[first][0] + match.start() - plain_at[first],
+                                  min(words_at[last][1], words_at[last][0] + done - plain_at[last]), edits,
+                                  edits / len(notice.text)))
         apart, ends = [], {}
         for f in sorted(found, key=lambda f: (f[1], -f[2])):
             if f[1] >= ends.get(f[0], 0):
@@ -101,7 +109,7 @@ def _phrase_places(hashes: np.ndarray, words: Words, phrase: str) -> np.ndarray:
     """The words at which ``phrase`` starts, within one text."""
     block = next(text_blocks(pa.array([phrase])))
     wanted = word_hashes(block.data, split_words(block, SEPARATORS))
-    at = np.flatnonzero(hashes[:len(hashes) - len(wanted) + 1] == wanted[0])
+    at = np.flatnonzero(hashes[:max(0, len(hashes) - len(wanted) + 1)] == wanted[0])
     for j in range(1, len(wanted)):
         at = at[hashes[at + j] == wanted[j]]
     text_of = lambda w: np.searchsorted(words.first, w, side="right")
