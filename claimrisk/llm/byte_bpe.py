@@ -32,7 +32,7 @@ _matches = regex.compile(SPLIT_PATTERN).findall
 
 NEVER = 1 << 60
 
-# Answers about token pairs, and encoded words, kept per worker process.
+# Answers about token pairs, and encoded words, kept during a task.
 PAIR_ENTRIES = 500_000
 MATCH_ENTRIES = 200_000
 
@@ -166,8 +166,8 @@ def split_text(text: str) -> list[str]:
 class TextCodec:
     """Whole texts to little-endian 32-bit ids and back."""
 
-    def __init__(self, rank_file: bytes) -> None:
-        self.vocabulary = Vocabulary.parse(rank_file)
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.vocabulary = vocabulary
         self._pieces = PieceCache(self._encode_pieces)
         # Packed ids of matches. A word comes with and without punctuation, in different pieces.
         self._tokens = {token: struct.pack("<I", rank) for token, rank in self.vocabulary.ranks.items()}
@@ -195,10 +195,10 @@ class TextCodec:
         return b"".join(map(self.vocabulary.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@functools.lru_cache(maxsize=2)
-def _codec(rank_file: bytes) -> TextCodec:
-    """One codec per worker process and file, so that later tasks find a warm cache."""
-    return TextCodec(rank_file)
+@functools.lru_cache(maxsize=1)
+def _vocabulary(rank_file: bytes) -> Vocabulary:
+    """The last vocabulary of a worker process, so that later tasks needn't parse it again."""
+    return Vocabulary.parse(rank_file)
 
 
 def encode_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -214,7 +214,8 @@ def encode_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", te
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks.value)
+        vocabulary = _vocabulary(ranks.value)
+        codec = TextCodec(vocabulary)  # its caches end with the task and leave their memory to other work
         for batch in batches:
             encoded, decoded = [], []
             for ids in codec.encode(batch.column(1)):
@@ -225,6 +226,7 @@ def encode_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", te
                  pa.array([hashlib.sha256(x).hexdigest() for x in encoded], pa.string()),
                  pa.array(decoded, pa.string())],
                 names=[id_col, "ids", "n_tokens", "ids_sha256", "decoded_sha256"])
+        vocabulary.pairs.clear()
 
     return docs.select(id_col, text_col).mapInArrow(
         run, f"`{id_col}` {id_type}, ids binary, n_tokens long, ids_sha256 string, decoded_sha256 string")

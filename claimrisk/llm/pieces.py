@@ -20,8 +20,10 @@ from claimrisk.llm.words import WHITE_SPACE, TextBlock, text_blocks
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Entries per generation of a worker's cache; two are kept, so memory stays bounded.
+# Entries per generation of a cache; two are kept. Pieces of more bytes than KEPT_BYTES are rare and
+# never kept, so memory stays bounded.
 CACHE_ENTRIES = 350_000
+KEPT_BYTES = 64
 
 # Bytes of text cut at once: the more, the fewer lookups of words that repeat.
 BLOCK_BYTES = 16 << 20
@@ -70,7 +72,11 @@ class PieceCache:
         missing = [p for p in pieces if p not in cache]
         cache.update((p, last[p]) for p in missing if p in last)
         cache.update(self._encode([p for p in missing if p not in last]))
-        return [cache[p] for p in pieces]
+        results = [cache[p] for p in pieces]
+        for p in missing:
+            if len(p) > KEPT_BYTES:
+                del cache[p]
+        return results
 
     def blocks(self, texts: pa.Array) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
         """For each block of texts: the results of its distinct pieces, which of them every piece

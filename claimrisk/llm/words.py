@@ -35,23 +35,11 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-class _Powers:
-    """Powers of the hash base and of its inverse, grown when a longer block arrives."""
-
-    def __init__(self) -> None:
-        self.up = self.down = np.ones(1, np.uint64)
-
-    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            size = max(n, BLOCK_BYTES + (BLOCK_BYTES >> 2))
-            steps = np.full(size, _BASE, np.uint64), np.full(size, _INVERSE, np.uint64)
-            for s in steps:
-                s[0] = 1
-            self.up, self.down = (np.multiply.accumulate(s) for s in steps)
-        return self.up[:n], self.down[:n]
-
-
-_powers = _Powers()
+def powers(base: int, n: int) -> np.ndarray:
+    """base**0 to base**(n - 1) modulo 2**64, as products of two short series."""
+    series = lambda b, k: np.multiply.accumulate(np.append(np.uint64(1), np.full(k - 1, b, np.uint64)))
+    width = 1 << (n.bit_length() + 1) // 2
+    return np.multiply.outer(series(pow(base, width, 1 << 64), -(-n // width) or 1), series(base, width)).ravel()[:n]
 
 
 @dataclass
@@ -112,10 +100,11 @@ def word_hashes(data: np.ndarray, words: Words) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte span, from one running sum over the block."""
-    up, down = _powers.upto(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[:-1], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    values = powers(_BASE, len(data))
+    values *= _BYTE_VALUES[data]
+    np.cumsum(values, out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(data) + 1)[starts])
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:

@@ -36,7 +36,7 @@ def ranks(folder):
 
 
 def test_prefix_encoding_equals_the_library(ranks):
-    codec = byte_bpe.TextCodec(ranks)
+    codec = byte_bpe.TextCodec(byte_bpe.Vocabulary.parse(ranks))
     library = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, special_tokens={}, mergeable_ranks={
         base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())})
     rng = random.Random(1)
