@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimrisk.llm.tables import small_side
-from claimrisk.llm.words import LOWER, TextBlock, Words, mix, split_words, text_blocks, word_hashes
+from claimrisk.llm.words import LOWER, TextBlock, Words, mix, powers, split_words, text_blocks, word_hashes
 from claimrisk.session import ensure_checkpoint_dir
 
 MAX_WORDS = 4
@@ -27,6 +27,9 @@ MISSING_LANG = "und"
 # Size of the filter of frequent fingerprints that every task receives: 2**27 bits are 16 MB. A
 # fuller filter lets more rare runs into the shuffle, where their exact counts remove them.
 FILTER_BITS = 27
+# Bytes of text handled at once, and bytes of words compared at once.
+BLOCK_BYTES = 2 << 20
+COMPARED_BYTES = 1 << 18
 
 _PIECE_BREAK = np.zeros(256, bool)
 _PIECE_BREAK[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -37,12 +40,6 @@ _BASE = 0xD6E8FEB86659FD93  # odd, so that its powers can be inverted modulo 2**
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    steps = np.full(n, base, np.uint64)
-    steps[:1] = 1
-    return np.multiply.accumulate(steps)
-
-
 class Runs:
     """The word runs of a block of texts, with a fingerprint for each length and start."""
 
@@ -52,12 +49,12 @@ class Runs:
         n = len(self.words.starts)
         self.text = np.repeat(np.arange(len(block)), np.diff(self.words.first))
         # Words of one piece share a number: breaks before them plus texts before them.
-        self._piece = np.cumsum(_PIECE_BREAK[self.data])[self.words.starts] + self.text
+        self._piece = np.searchsorted(np.flatnonzero(_PIECE_BREAK[self.data]), self.words.starts) + self.text
         self._salt = lang_salt[self.text]
         self.hashes = word_hashes(self.data, self.words)
         self._prefix = np.zeros(n + 1, np.uint64)
-        np.cumsum(self.hashes * _powers(_BASE, n), out=self._prefix[1:])
-        self._down = _powers(_INVERSE, n)
+        np.cumsum(self.hashes * powers(_BASE, n), out=self._prefix[1:])
+        self._down = powers(_INVERSE, n)
 
     def starts(self, size: int) -> np.ndarray:
         """First words of all runs of ``size`` words that stay within one piece."""
@@ -103,7 +100,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Runs, np.ndarra
         names, codes = langs.dictionary.to_pylist(), langs.indices.to_numpy()
         salts = np.array([int.from_bytes(hashlib.blake2b(n.encode(), digest_size=8).digest(), "little") for n in names],
                          np.uint64)
-        for block in text_blocks(batch.column(0)):
+        for block in text_blocks(batch.column(0), BLOCK_BYTES):
             lang = codes[block.first:block.first + len(block)]
             yield Runs(block, salts[lang]), lang, names
 
@@ -134,8 +131,9 @@ def exact_words(data: np.ndarray, words: Words, hashes: np.ndarray) -> np.ndarra
     _, first, ids = np.unique(hashes, return_index=True, return_inverse=True)
     length, like = words.ends - words.starts, first[ids]
     differs = length != length[like]
-    same = np.flatnonzero(~differs & (like != np.arange(len(ids))))
-    if len(same):
+    compared = np.flatnonzero(~differs & (like != np.arange(len(ids))))
+    cuts = np.flatnonzero(np.diff(np.cumsum(length[compared]) // COMPARED_BYTES)) + 1
+    for same in np.split(compared, cuts) if len(compared) else ():
         begins = np.concatenate([[0], np.cumsum(length[same])])
         step = np.arange(begins[-1]) - np.repeat(begins[:-1], length[same])
         unlike = data[np.repeat(words.starts[same], length[same]) + step] != data[
