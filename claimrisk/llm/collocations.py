@@ -27,6 +27,8 @@ MISSING_LANG = "und"
 # Size of the filter of frequent fingerprints that every task receives: 2**27 bits are 16 MB. A
 # fuller filter lets more rare runs into the shuffle, where their exact counts remove them.
 FILTER_BITS = 27
+# A fingerprint's length: shorter ones take less room in a shuffle, but more rare runs share one.
+FINGERPRINT_BITS = 40
 # Bytes of text handled at once, and bytes of words compared at once.
 BLOCK_BYTES = 2 << 20
 COMPARED_BYTES = 1 << 18
@@ -64,7 +66,7 @@ class Runs:
     def fingerprints(self, starts: np.ndarray, size: int) -> np.ndarray:
         """Equal for equal runs of one language, wherever they stand."""
         value = (self._prefix[starts + size] - self._prefix[starts]) * self._down[starts]
-        return mix(value + self._salt[starts] + np.uint64(size))
+        return mix(value + self._salt[starts] + np.uint64(size)) >> np.uint64(64 - FINGERPRINT_BITS)
 
     def supported(self, size: int, frequent: Filter) -> np.ndarray:
         """Starts of the runs whose parts of one word less (two words for longer runs) are all frequent."""
@@ -105,8 +107,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Runs, np.ndarra
             yield Runs(block, salts[lang]), lang, names
 
 
-def _count_fingerprints(texts: DataFrame, sizes: Sequence[int], frequent: Filter, min_count: int) -> DataFrame:
-    """(fingerprint) of runs of the given sizes found ``min_count`` times or more."""
+def _count_fingerprints(texts: DataFrame, sizes: Sequence[int], frequent: Filter, min_count: int,
+                        with_words: bool = False) -> DataFrame:
+    """(fingerprint) of runs of the given sizes found ``min_count`` times or more.
+
+    ``with_words`` adds the single words that frequent pairs consist of."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent.cells)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,6 +119,10 @@ def _count_fingerprints(texts: DataFrame, sizes: Sequence[int], frequent: Filter
         known.cells = shared.value
         for runs, _, _ in _blocks(batches):
             found = [runs.fingerprints(runs.supported(size, known), size) for size in sizes]
+            if with_words:
+                pairs = runs.starts(2)
+                pairs = pairs[known.has(runs.fingerprints(pairs, 2))]
+                found += [runs.fingerprints(pairs, 1), runs.fingerprints(pairs + 1, 1)]
             values, counts = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts.astype(np.int64))],
                                              names=["fingerprint", "n"])
@@ -164,10 +173,12 @@ def _phrases(texts: DataFrame, frequent: Filter) -> DataFrame:
             for size in range(1, MAX_WORDS + 1):
                 starts = runs.starts(size)
                 starts = starts[known.has(runs.fingerprints(starts, size))]
-                key = lang_of_word[starts].astype(np.int64)
-                for at in range(size):  # renumbered after each word, so that numbers stay small
-                    _, pointer, key, counts = np.unique(key * span + ids[starts + at], return_index=True,
-                                                        return_inverse=True, return_counts=True)
+                key, bound = lang_of_word[starts].astype(np.int64), len(names)
+                for at in range(size):
+                    if bound * span >= 1 << 62:  # renumber, so that the next word fits in
+                        key, bound = np.unique(key, return_inverse=True)[1], len(starts)
+                    key, bound = key * span + ids[starts + at], bound * span
+                _, pointer, counts = np.unique(key, return_index=True, return_counts=True)
                 for i, n in zip(starts[pointer].tolist(), counts.tolist()):
                     phrase = b" ".join(data[words.starts[j]:words.ends[j]] for j in range(i, i + size))
                     out.append((names[lang_of_word[i]], phrase.decode("utf-8", "replace"), size, n))
@@ -180,12 +191,13 @@ def _phrases(texts: DataFrame, frequent: Filter) -> DataFrame:
 
 
 def frequent_phrases(docs: DataFrame, min_count: int, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """(lang, phrase, size, a): every run of one to four words found ``min_count`` times or more in
-    a language, and the number of all words of each language as size 0 with an empty phrase."""
+    """(lang, phrase, size, a): every run of two to four words found ``min_count`` times or more in a
+    language, their single words, and the number of all words as size 0 with an empty phrase."""
     texts = docs.select(F.col(text_col).alias("text"), F.coalesce(F.col(lang_col), F.lit(MISSING_LANG)).alias("lang"))
-    frequent = Filter(FILTER_BITS)
-    for sizes in ((1,), (2,), (3, 4)):
-        frequent.add(_count_fingerprints(texts, sizes, frequent, min_count))
+    words, frequent = Filter(FILTER_BITS), Filter(FILTER_BITS)
+    words.add(_count_fingerprints(texts, (1,), words, min_count))
+    frequent.add(_count_fingerprints(texts, (2,), words, min_count))
+    frequent.add(_count_fingerprints(texts, (3, 4), frequent, min_count, with_words=True))
     return _phrases(texts, frequent).where((F.col("a") >= min_count) | (F.col("size") == 0))
 
 
