@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from claimrisk.functions.joins import join_groups
 from claimrisk.functions.keyed import DEFAULT_SEED, keyed_normal, keyed_uniform
+from claimrisk.functions.running import running_totals
 
 VAR_LEVELS = (0.75, 0.9, 0.95, 0.99)
 # Named loss scenarios: (name, percentile level of the trial totals).
@@ -272,30 +273,29 @@ def scenario_table(totals: DataFrame, n_claims: DataFrame, by: Sequence[str] = (
 
 
 def exceedance_curve(totals: DataFrame, by: Sequence[str] = ("run_id",), tail: float = 0.05) -> DataFrame:
-    """Totals in ascending order (ties by trial) with exceedance 1 - i/N and the tail flag."""
+    """Totals in ascending order (ties by trial) with exceedance 1 - i/N and the tail flag.
+
+    Positions are running totals over ranges of the order, so a run of any length is shared by all tasks."""
     by = list(by)
-    w = Window.partitionBy(*by).orderBy("total", "trial")
-    n = F.count(F.lit(1)).over(Window.partitionBy(*by))
-    out = totals.select(*by, "trial", "total", F.row_number().over(w).cast("bigint").alias("position"),
-                        n.alias("_n"))
+    placed = running_totals(totals.select(*by, "trial", "total"), by, ["total", "trial"], {"position": F.lit(1).cast("bigint")})
     exc = F.lit(1.0) - F.col("position") / F.col("_n")
-    return out.select(*by, "trial", "total", "position", exc.alias("exceedance"), (exc <= tail).alias("tail"))
+    return (join_groups(placed, totals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")), by)
+            .select(*by, "trial", "total", "position", exc.alias("exceedance"), (exc <= tail).alias("tail")))
 
 
 def convergence_trace(totals: DataFrame, by: Sequence[str] = ("run_id",), every: int = 50) -> DataFrame:
     """Running mean of totals in trial order with a 95% band from the final population std,
     and the running population std at i = 1, 1 + every, 1 + 2*every, ..."""
     by = list(by)
-    run = Window.partitionBy(*by).orderBy("trial").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*by)
-    i = F.row_number().over(Window.partitionBy(*by).orderBy("trial")).cast("bigint")
-    out = totals.select(*by, "trial", i.alias("i"), F.avg("total").over(run).alias("running_mean"),
-                        F.stddev_pop("total").over(run).alias("_rstd"),
-                        F.stddev_pop("total").over(whole).alias("_s"))
+    # Sums run over differences from the mean, which keeps the squares small.
+    runs = totals.groupBy(*by).agg(F.avg("total").alias("_mean"), F.stddev_pop("total").alias("_s"))
+    apart = join_groups(totals, runs, by).select(*by, "trial", "_mean", "_s", (F.col("total") - F.col("_mean")).alias("_d"))
+    out = running_totals(apart, by, ["trial"], {"i": F.lit(1).cast("bigint"), "_sum": "_d", "_squares": "_d * _d"})
+    mean = F.col("_mean") + F.col("_sum") / F.col("i")
+    std = F.sqrt(F.greatest(F.col("_squares") / F.col("i") - F.pow(F.col("_sum") / F.col("i"), F.lit(2)), F.lit(0.0)))
     half = F.lit(1.96) * F.col("_s") / F.sqrt(F.col("i").cast("double"))
-    return out.select(*by, "i", "trial", "running_mean", (F.col("running_mean") - half).alias("band_lo"),
-                      (F.col("running_mean") + half).alias("band_hi"),
-                      F.when((F.col("i") - 1) % every == 0, F.col("_rstd")).alias("running_std"))
+    return out.select(*by, "i", "trial", mean.alias("running_mean"), (mean - half).alias("band_lo"),
+                      (mean + half).alias("band_hi"), F.when((F.col("i") - 1) % every == 0, std).alias("running_std"))
 
 
 def reserve_plan(tvar: DataFrame, points: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFrame:

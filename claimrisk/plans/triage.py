@@ -11,10 +11,9 @@ from claimrisk.plans.common import claims_run_folder, claims_work_folder, score_
 from claimrisk.plans.training import split_metrics, boosted_bundle, linear_bundle, score_submissions
 from claimrisk.plans.preparation import prepared_claims
 from claimrisk.schemas import CAT_COLUMNS, INTAKE_CONT_COLUMNS
-from claimrisk.session import ensure_checkpoint_dir
-from claimrisk.sources.tables import packed_intake, read_table
-
-CURRENT_COLUMNS = ["intake_id", "portfolio", "reported_at", "received_at", "status", "channel", "note"]
+from claimrisk.session import ensure_checkpoint_dir, input_fingerprint
+from claimrisk.sources.claims_table import compact, merge_submissions, read_current
+from claimrisk.sources.tables import packed_intake, read_table, table_path
 
 
 def _intake(spark, tables_dir) -> DataFrame:
@@ -67,72 +66,17 @@ def batch_severity_scoring(spark: SparkSession, tables_dir: str, out_dir: str |
     return spark.read.parquet(f"{out}/scored_claims")
 
 
-# ---- current-state table of claims, merged batch by batch ----
-
-def _submission_rows(batch: DataFrame) -> DataFrame:
-    return packed_intake(batch).dropDuplicates(["intake_id"])
-
-
-def merge_submissions(spark: SparkSession, table: str, batch: DataFrame, version: int) -> str:
-    """Merge a batch of submissions into the current-state table at ``table``.
-
-    The table keeps two parts, written as snapshot ``version``: ``seen`` holds every
-    distinct (claim_id, intake_id) merged so far and ``current`` one row per claim, the
-    newest submission (latest received_at, ties to the larger intake_id) with the count of
-    distinct submissions. The newest submission and the distinct count do not depend on
-    the order of batches, and merging a batch again changes nothing. Returns the snapshot
-    folder.
-    """
-    rows = _submission_rows(batch)
-    prev = _latest_snapshot(spark, table)
-    if prev is not None:
-        seen = spark.read.parquet(f"{prev}/seen").unionByName(rows.select("claim_id", "intake_id")).distinct()
-        candidates = spark.read.parquet(f"{prev}/current").drop("submission_count").unionByName(rows)
-    else:
-        seen = rows.select("claim_id", "intake_id").distinct()
-        candidates = rows
-    snap = f"{table}/snapshot={version:09d}"
-    seen.write.mode("overwrite").parquet(f"{snap}/seen")
-    seen = spark.read.parquet(f"{snap}/seen")
-    counts = seen.groupBy("claim_id").agg(F.count(F.lit(1)).alias("submission_count"))
-    newest = U.current_claims(candidates, with_count=False)
-    current = newest.join(counts, on="claim_id", how="inner")
-    current.write.mode("overwrite").parquet(f"{snap}/current")
-    return snap
-
-
-def _latest_snapshot(spark: SparkSession, table: str) -> str | None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    done = sorted(str(s.getPath().getName()) for s in fs.listStatus(path)
-                  if s.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "current/_SUCCESS")))
-    return f"{table}/{done[-1]}" if done else None
-
-
-def read_current(spark: SparkSession, table: str) -> DataFrame:
-    snap = _latest_snapshot(spark, table)
-    if snap is None:
-        raise FileNotFoundError(f"no merged snapshot under {table}")
-    return spark.read.parquet(f"{snap}/current")
-
-
-def next_version(spark: SparkSession, table: str) -> int:
-    snap = _latest_snapshot(spark, table)
-    return 0 if snap is None else int(snap.rsplit("=", 1)[1]) + 1
-
-
 def open_claims_upsert(spark: SparkSession, tables_dir: str, batches: int = 4, table: str | None = None) -> DataFrame:
     """Merge claim_intake into the current-state table in ``batches`` arrival batches (by
-    received_at), creating the table when absent; returns the merged table."""
+    received_at), creating the table when absent; returns the merged table.
+
+    Each batch only adds its own rows; they are folded into the table's base at the end."""
     intake = _intake(spark, tables_dir)
     table = table or claims_work_folder(spark, tables_dir, "open_claims")
     cuts = intake.select(F.percentile_approx(F.unix_micros("received_at"),
                                              [i / batches for i in range(1, batches)], 10_000).alias("c")).first()["c"]
     bounds = [None] + list(cuts) + [None]
-    start = next_version(spark, table)
+    tag = input_fingerprint(spark, table_path(tables_dir, "claim_intake"))
     for i in range(batches):
         lo, hi = bounds[i], bounds[i + 1]
         cond = F.lit(True)
@@ -140,7 +84,8 @@ def open_claims_upsert(spark: SparkSession, tables_dir: str, batches: int = 4, t
             cond = cond & (F.unix_micros("received_at") > lo)
         if hi is not None:
             cond = cond & (F.unix_micros("received_at") <= hi)
-        merge_submissions(spark, table, intake.filter(cond), start + i)
+        merge_submissions(spark, table, intake.filter(cond), f"{tag}-{i + 1}-of-{batches}")
+    compact(spark, table)
     return read_current(spark, table).select(
         "claim_id", "intake_id", "portfolio", "reported_at", "received_at", "status", "channel", "note",
         "cat_values", "cont_values", "submission_count")

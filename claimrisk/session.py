@@ -73,7 +73,7 @@ def work_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([_shared_root(spark), "claimrisk", *parts])
 
 
-def _hadoop(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     """(Hadoop's Path class, the path and its file system), whatever store it names."""
     path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     hpath = path_class(path)
@@ -90,7 +90,7 @@ def input_fingerprint(spark: SparkSession, *paths: str) -> str:
     from claimrisk import __version__
     digest = hashlib.sha1(__version__.encode())
     for path in paths:
-        _, hpath, fs = _hadoop(spark, path)
+        _, hpath, fs = hadoop_path(spark, path)
         digest.update(str(fs.makeQualified(hpath)).encode())
         if fs.exists(hpath):
             files, found = fs.listFiles(hpath, True), []
@@ -103,7 +103,7 @@ def input_fingerprint(spark: SparkSession, *paths: str) -> str:
 
 def source_tag(spark: SparkSession, path: str) -> str:
     """A short tag of a path alone, which stays the same while files arrive there."""
-    _, hpath, fs = _hadoop(spark, path)
+    _, hpath, fs = hadoop_path(spark, path)
     return hashlib.sha1(str(fs.makeQualified(hpath)).encode()).hexdigest()[:16]
 
 
@@ -131,7 +131,7 @@ def publish_once(spark: SparkSession, folder: str, write) -> str:
     """
     import time
     import uuid
-    path_class, pointer, fs = _hadoop(spark, f"{folder}/CURRENT")
+    path_class, pointer, fs = hadoop_path(spark, f"{folder}/CURRENT")
     if not fs.exists(pointer):
         name = f"copy-{uuid.uuid4().hex[:12]}"
         write(f"{folder}/{name}")

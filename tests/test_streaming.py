@@ -2,13 +2,15 @@
 
 import os
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from claimrisk.operators import features
 from claimrisk.operators.triage import payout_forecast
 from claimrisk.plans import training, triage
-from claimrisk.plans.triage import merge_submissions, read_current
+from claimrisk.sources.claims_table import compact, merge_submissions, read_current
 from claimrisk.schemas import CLAIM_INTAKE_SCHEMA
 from claimrisk.streaming import intake as S
 
@@ -89,10 +91,11 @@ def test_merge_is_order_free_and_idempotent(spark, small, scratch_dir):
     intake = spark.read.schema(CLAIM_INTAKE_SCHEMA).parquet(f"{small}/claim_intake.parquet")
     parts = [intake.filter(F.abs(F.hash("intake_id")) % 3 == i) for i in range(3)]
     a, b = f"{scratch_dir}/a", f"{scratch_dir}/b"
-    for v, p in enumerate([parts[0], parts[1], parts[2]]):
-        merge_submissions(spark, a, p, v)
-    for v, p in enumerate([parts[2], parts[0], parts[1], parts[0]]):
-        merge_submissions(spark, b, p, v)
+    for p in (parts[0], parts[1], parts[2]):
+        merge_submissions(spark, a, p)
+    for p in (parts[2], parts[0], parts[1], parts[0]):
+        merge_submissions(spark, b, p)
+        compact(spark, b)
     cols = ["claim_id", "intake_id", "status", "submission_count"]
     ra = sorted(tuple(r) for r in read_current(spark, a).select(*cols).collect())
     rb = sorted(tuple(r) for r in read_current(spark, b).select(*cols).collect())
@@ -100,6 +103,25 @@ def test_merge_is_order_free_and_idempotent(spark, small, scratch_dir):
     assert len(ra) == intake.select("claim_id").distinct().count()
 
 
+def test_a_batch_writes_only_itself(spark, small, scratch_dir):
+    intake = spark.read.schema(CLAIM_INTAKE_SCHEMA).parquet(f"{small}/claim_intake.parquet").dropDuplicates(["intake_id"])
+    table, files = f"{scratch_dir}/claims", lambda: {p: p.stat().st_mtime_ns for p in Path(table).rglob("*.parquet")}
+    merge_submissions(spark, table, intake.where("intake_id % 5 > 0"), "first")
+    compact(spark, table)
+    before = files()
+    last = intake.where("intake_id % 5 = 0")
+    merge_submissions(spark, table, last, "last")
+    added = set(files()) - set(before)
+    assert before.items() <= files().items()
+    assert spark.read.parquet(*map(str, added)).count() == last.count()
+    merge_submissions(spark, table, intake, "last")  # known by its name
+    assert set(files()) == set(before) | added
+    current = read_current(spark, table)
+    assert current.agg(F.sum("submission_count")).first()[0] == intake.count()
+    newest = {r.claim_id: r.intake_id for r in intake.orderBy("received_at", "intake_id").collect()}
+    assert {r.claim_id: r.intake_id for r in current.collect()} == newest
+
+
 def test_late_submissions_are_not_lost(spark, small, scratch_dir):
     intake = spark.read.schema(CLAIM_INTAKE_SCHEMA).parquet(f"{small}/claim_intake.parquet")
     staged = _land(intake, f"{scratch_dir}/stage", 3)
