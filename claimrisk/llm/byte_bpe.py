@@ -18,7 +18,7 @@ import hashlib
 import os
 import struct
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -201,6 +201,13 @@ def _vocabulary(rank_file: bytes) -> Vocabulary:
     return Vocabulary.parse(rank_file)
 
 
+def text_counter(rank_file: str) -> Callable[[list[str]], Iterator[int]]:
+    """A function that counts the tokens of each text in a list, for small samples."""
+    with open(rank_file, "rb") as f:
+        codec = TextCodec(Vocabulary.parse(f.read()))
+    return lambda texts: (len(ids) // 4 for ids in codec.encode(pa.array(texts, pa.string())))
+
+
 def encode_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every text and decode it again.
 

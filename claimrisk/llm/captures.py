@@ -24,11 +24,14 @@ from claimrisk.llm.tables import small_side
 from claimrisk.session import ensure_checkpoint_dir
 
 CRLF = "\r\n"
-# An archive is read as a whole by one task, so its size is bounded.
-RECORDS_PER_FILE = 5_000
-# Index entries that one task merges, and keys sampled for each border between ranges.
+# An archive is read as a whole by one task, so its size is bounded: payloads of up to so many bytes come
+# so many to a file, larger ones alone.
+RECORDS_PER_FILE = {12_800: 5_000, 256_000: 250, 6_400_000: 10}
+# Index entries that one task merges, and keys sampled for each border between ranges. The driver holds
+# the sample, so there are at most so many ranges, which grow beyond that.
 ENTRIES_PER_RANGE = 20_000
 KEYS_PER_BORDER = 50
+MOST_RANGES = 10_000
 
 ENTRY = ("url_key string, captured_at string, record_id string, url string, record_type string, refers_to string, "
          "payload_bytes long, payload_digest string, file string, offset long, length long")
@@ -49,14 +52,14 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: st
     stored as a response and the others as revisits that refer to it. A null payload is empty; a
     null URL is replaced by the record's own URI. ``date`` is the time of capture (default, and
     where it is null: now). Other columns are not stored. Ids should be unique: rows that repeat
-    the smallest id are all responses.
+    the smallest id are all responses. Rows without an id are left out, as nothing could refer to them.
     """
     ensure_checkpoint_dir(pages.sparkSession)
     payload = F.coalesce(payload_col, F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload"),
                         F.sha1(payload).alias("digest"), F.octet_length(payload).alias("bytes"),
                         F.coalesce(date if date is not None else F.lit(None).cast("timestamp"),
-                                   F.current_timestamp()).alias("date"))
+                                   F.current_timestamp()).alias("date")).where("id is not null")
     repeated = (rows.where(F.col("bytes") >= min_revisit_bytes).groupBy("digest")
                 .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n").checkpoint())
     uri = lambda c: F.concat(F.lit("<urn:x-record:"), F.col(c).cast("string"), F.lit(">"))
@@ -75,8 +78,16 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: st
             "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")))).otherwise(""),
         line("Content-Type", F.lit("application/http; msgtype=response")), line("Content-Length", length.cast("string")),
         F.lit(CRLF), "http", F.when(revisit, "").otherwise(F.col("payload")))
-    (rows.join(small_side(repeated), "digest", "left").withColumn("http", http).select(record.alias("value"))
-     .write.option("lineSep", CRLF * 2).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+    repeated = small_side(repeated)
+    largest = pages.agg(F.max(F.octet_length(payload_col))).first()[0] or 0
+    low = -1
+    for high, records in [*RECORDS_PER_FILE.items(), (largest, 1)]:
+        (rows.where((F.col("bytes") > low) & (F.col("bytes") <= high)).join(repeated, "digest", "left")
+         .withColumn("http", http).select(record.alias("value"))
+         .write.mode("append").option("lineSep", CRLF * 2).option("maxRecordsPerFile", records).text(path))
+        if high >= largest:
+            break
+        low = high
 
 
 def url_key(url: str) -> str:
@@ -161,7 +172,7 @@ def capture_index(spark: SparkSession, warc_path: str, runs_path: str) -> DataFr
 def merge_index(runs: DataFrame) -> DataFrame:
     """Merge an index stored as sorted runs; see ``capture_index``."""
     n = runs.count()
-    ranges = -(-n // ENTRIES_PER_RANGE)
+    ranges = min(-(-n // ENTRIES_PER_RANGE), MOST_RANGES)
     key = ("url_key", "captured_at", "record_id")
     # Record ids make all keys different, so the borders also divide a URL with very many captures.
     share = min(1.0, ranges * KEYS_PER_BORDER / max(n, 1))

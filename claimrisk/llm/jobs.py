@@ -61,7 +61,8 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chance of each document to enter a training mix, and the documents drawn."""
     docs = _table(spark, tables_dir, "documents")
-    return mixing.mix_documents(docs.withColumns({"topic": mixing.topic("text"), "tokens": mixing.tokens("text")})
+    per_byte = mixing.tokens_per_byte(docs, token_counts.text_counter(_tokenizer("byte_bpe_50k.json")))
+    return mixing.mix_documents(docs.withColumns({"topic": mixing.topic("text"), "tokens": mixing.tokens("text", per_byte)})
                                 .drop("text", "n_chars"), budget=mixing.BUDGET)
 
 

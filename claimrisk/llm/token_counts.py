@@ -31,6 +31,12 @@ def library_lengths(tokenizer_json: str) -> Callable[[list[bytes]], Iterator[tup
     return lengths
 
 
+def text_counter(tokenizer_file: str) -> Callable[[list[str]], Iterator[int]]:
+    """A function that counts the tokens of each text in a list, for small samples."""
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    return lambda texts: (len(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+
 def frequent_lengths(tokenizer_json: str) -> tuple[str, bytes]:
     """Frequent words and their token counts, as one string and one byte per word.
 

@@ -33,6 +33,21 @@ def test_archives_read_back(spark, scratch_dir, monkeypatch):
     assert keys == sorted(keys) and len(keys) == len(PAGES) and len({r.range for r in rows}) > 1
 
 
+def test_archives_stay_small(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(captures, "RECORDS_PER_FILE", {10: 4, 100: 2})
+    sizes = [5, 10, 11, 100, 101, 5000] * 3
+    pages = spark.createDataFrame([(i, "u", chr(97 + i) * n) for i, n in enumerate(sizes)] + [(None, "u", "no id")],
+                                  "page_id long, url string, html string")
+    captures.write_warc(pages.coalesce(1), f"{scratch_dir}/warc")
+    rows = captures.capture_index(spark, f"{scratch_dir}/warc", f"{scratch_dir}/runs").collect()
+    assert sorted(r.payload_bytes for r in rows) == sorted(sizes)
+    files = {}
+    for r in rows:
+        files.setdefault(r.file, []).append(r.payload_bytes)
+    assert sorted(len(f) for f in files.values()) == [1] * 6 + [2] * 4 + [4]
+    assert all(len(f) == 1 for f in files.values() if max(f) > 100)
+
+
 def test_empty_archive(spark, scratch_dir):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     captures.write_warc(pages, f"{scratch_dir}/warc")
