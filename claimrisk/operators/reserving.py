@@ -1,11 +1,11 @@
-"""Development of paid losses, the basis of reserves for claims already reported."""
+"""Development of paid losses and of case reserves for claims already reported."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimrisk.operators.triage import current_claims, month_start
+from claimrisk.operators.triage import current_claims, is_pending, month_start
 
 
 def loss_triangle(submissions: DataFrame, payments: DataFrame) -> DataFrame:
@@ -55,3 +55,57 @@ def chain_ladder(triangle: DataFrame) -> DataFrame:
     return (steps.where(~both).join(factors, "age")
             .select("report_month", "n_claims", "age", F.col("cumulative_paid").alias("paid"), "to_ultimate",
                     F.round(ultimate, 2).alias("ultimate"), F.round(ultimate - F.col("cumulative_paid"), 2).alias("reserve")))
+
+
+def backtest(reserve: DataFrame, predicted: DataFrame) -> DataFrame:
+    """Compare what each report month's claims have cost so far with what their predictions imply by that age.
+
+    ``reserve`` comes from ``chain_ladder``, ``predicted`` is (report_month, predicted) with the sum of
+    the claims' predictions.
+    """
+    expected = F.col("predicted") / F.nullif("to_ultimate", F.lit(0.0))
+    return (reserve.join(predicted, "report_month")
+            .select("report_month", "n_claims", "age", "predicted", expected.alias("expected_paid"), "paid")
+            .withColumn("paid_ratio_pct", F.lit(100.0) * F.col("paid") / F.nullif("expected_paid", F.lit(0.0))))
+
+
+def reserve_rollforward(scored: DataFrame, payments: DataFrame) -> DataFrame:
+    """How case reserves moved each month: opening, added, released, revised, closing.
+
+    ``scored`` has the distinct submissions with their prediction. At a month's end a claim is in its
+    newest state until then; while it is pending, its reserve is the prediction less what was paid,
+    at least 0. A change counts as added in the month of the first submission, as released when
+    the claim stops being pending, else as revised. Only months in which something happened to a
+    claim are worked out for it. Every month from the first submission to the last submission or
+    payment has a row.
+    """
+    month = month_start("received_at")
+    states = (scored.groupBy("claim_id", month.alias("month"))
+              .agg(F.max_by(F.struct("pred", is_pending().alias("pending")), F.struct("received_at", "intake_id")).alias("state")))
+    distinct = payments.dropDuplicates(["payment_id"]).select("claim_id", month_start("paid_at").alias("month"), "amount")
+    paid = distinct.groupBy("claim_id", "month").agg(F.sum(F.col("amount").cast("decimal(18,2)")).alias("paid"))
+    sofar = Window.partitionBy("claim_id").orderBy("month")  # one row per month of a claim at most
+    reserve = F.when(F.col("state.pending"), F.greatest(F.col("state.pred") - F.coalesce(F.col("paid").cast("double"), F.lit(0.0)),
+                                                        F.lit(0.0))).otherwise(0.0)
+    before = lambda c, default: F.coalesce(F.lag(c).over(sofar), F.lit(default))
+    moves = (states.join(paid, ["claim_id", "month"], "full")
+             .select("claim_id", "month", F.last("state", ignorenulls=True).over(sofar).alias("state"),
+                     F.sum("paid").over(sofar).alias("paid"))
+             .where("state is not null")  # payments before a claim is known, or for none
+             .select("claim_id", "month", F.col("state.pending").alias("pending"), reserve.alias("reserve"))
+             .select("month", "pending", before("pending", False).alias("was_pending"),
+                     (F.row_number().over(sofar) == 1).alias("new"),
+                     (F.col("reserve") - before("reserve", 0.0)).alias("change")))
+    kind = (F.when(F.col("new"), "added").when(F.col("was_pending") & ~F.col("pending"), "released").otherwise("revised"))
+    columns = ["added", "released", "revised"]
+    sums = moves.groupBy("month").agg(
+        F.sum(F.col("pending").cast("long") - F.col("was_pending").cast("long")).alias("n"),
+        *[F.sum(F.when(kind == c, F.col("change")).otherwise(0.0)).alias(c) for c in columns])
+    ends = (states.agg(F.min("month").alias("first"), F.max("month").alias("last"))
+            .crossJoin(distinct.agg(F.max("month").alias("paid"))))  # one row each
+    months = ends.where("first is not null").select(F.explode(F.sequence("first", F.greatest("last", "paid"), F.expr("interval 1 month"))).alias("month"))
+    upto = Window.partitionBy(F.lit(0)).orderBy("month")  # one row per month
+    filled = months.join(sums, "month", "left").fillna(0)
+    change = F.col("added") + F.col("released") + F.col("revised")
+    return (filled.select("month", F.sum("n").over(upto).alias("n_pending"), *columns, F.sum(change).over(upto).alias("closing"))
+            .select("month", "n_pending", F.coalesce(F.lag("closing").over(upto), F.lit(0.0)).alias("opening"), *columns, "closing"))

@@ -113,6 +113,30 @@ def correlated_draws(portfolio: DataFrame, mu, sigma, rho: float, trials: int =
         _loss(own, mu, sigma).alias("loss_independent"))
 
 
+def doubled_draws(portfolio: DataFrame, mu, sigma, trials: int = 1000, seed: int = DEFAULT_SEED, key: str = "claim_id",
+                  keep: Sequence[str] = ()) -> DataFrame:
+    """One row per (trial, claim) with two losses: ``loss``, the draw of ``simulate_loss_draws``, and
+    ``loss_copy``, that of a second claim just like it."""
+    own, copy = (keyed_normal(tag, "trial", key, seed=seed) for tag in ("mc", "mix"))
+    return _claim_trials(portfolio, trials, key, keep, None).select(
+        "trial", key, *keep, _loss(own, mu, sigma).alias("loss"), _loss(copy, mu, sigma).alias("loss_copy"))
+
+
+def mix_stress(totals: DataFrame, points: DataFrame, group: str, levels: Sequence[float] = (0.95, 0.99)) -> DataFrame:
+    """Per group and level: how much more capital buffer the whole book needs when the group doubles.
+
+    ``totals`` has the trial totals of each group and of its copy (total, total_copy), ``points`` its
+    added_claims and added_estimate.
+    """
+    book = totals.groupBy("trial").agg(F.sum("total").alias("_book"))
+    stressed = totals.join(book, "trial").select(group, "trial", (F.col("_book") + F.col("total_copy")).alias("total"))
+    base = value_at_risk(book.select("trial", F.col("_book").alias("total")), levels, ()).select("level", F.col("var").alias("_base"))
+    buffer = F.col("var") - F.col("_base") - F.col("added_estimate")
+    return (join_groups(tail_value_at_risk(stressed, levels, [group]), points, group).join(base, "level")
+            .select(group, "level", "added_claims", "added_estimate", "var", "tvar", buffer.alias("added_buffer"),
+                    (F.lit(100.0) * buffer / F.nullif("added_estimate", F.lit(0.0))).alias("added_buffer_pct")))
+
+
 def correlation_stress(totals: DataFrame, points: DataFrame, levels: Sequence[float] = (0.95, 0.99),
                        by: Sequence[str] = ("scope", "portfolio")) -> DataFrame:
     """Per book and level: var and tvar of ``total``, var_independent of ``total_independent``, and the uplift in percent.

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimrisk.operators import reserving, risk
+from claimrisk.operators.triage import current_claims, month_start
 from claimrisk.plans.evaluation import claim_portfolios
+from claimrisk.plans.training import boosted_bundle, score_submissions
 from claimrisk.sources.tables import read_table
 
 
@@ -20,6 +23,27 @@ def chain_ladder_reserve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reserving.chain_ladder(loss_triangle(spark, tables_dir))
 
 
+def severity_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What new claims have cost so far against what the saved model predicted on their arrival.
+
+    Each claim counts with the prediction for its first submission, so corrections don't improve it."""
+    intake = read_table(spark, tables_dir, "claim_intake")
+    first = intake.groupBy("claim_id").agg(F.min_by(F.struct(*[c for c in intake.columns if c not in ("claim_id", "note")]),
+                                                    F.struct("received_at", "intake_id")).alias("s")).select("claim_id", "s.*")
+    scored = score_submissions(boosted_bundle(spark, tables_dir), first, ["claim_id"])
+    months = current_claims(intake, columns=["intake_id", "received_at", "reported_at"], with_count=False)
+    predicted = (scored.join(months, "claim_id").groupBy(month_start("reported_at").alias("report_month"))
+                 .agg(F.sum("pred").alias("predicted")))
+    return reserving.backtest(chain_ladder_reserve(spark, tables_dir), predicted)
+
+
+def reserve_rollforward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the case reserves of new claims moved each month, at the saved model's predictions."""
+    intake = read_table(spark, tables_dir, "claim_intake").drop("note").dropDuplicates(["intake_id"])
+    scored = score_submissions(boosted_bundle(spark, tables_dir), intake, ["intake_id", "claim_id", "received_at", "status"])
+    return reserving.reserve_rollforward(scored, read_table(spark, tables_dir, "claim_payments"))
+
+
 def reinsurance_pricing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What two stop-loss layers above the 95 % VaR would cost on average, per simulation run."""
     draws = risk.distinct_draws(read_table(spark, tables_dir, "loss_draws"))

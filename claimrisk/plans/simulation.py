@@ -240,6 +240,23 @@ def portfolio_correlation_stress(spark: SparkSession, tables_dir: str, rho: floa
     return R.correlation_stress(totals, points, levels)
 
 
+def portfolio_mix_stress(spark: SparkSession, tables_dir: str, trials: int = 1000, levels=(0.95, 0.99)) -> DataFrame:
+    """How much more capital buffer the book of all candidate test claims needs when one line of
+    business doubles, for each line in turn. Claims of unknown portfolios form the line NULL."""
+    e = score_errors(spark, tables_dir)
+    model = _candidate_error_model(e).first()
+    lines = read_table(spark, tables_dir, "portfolios").select("portfolio", "line_of_business")
+    claims = (e.filter((F.col("model") == CANDIDATE) & (F.col("split") == "test"))
+              .join(claim_portfolios(spark, tables_dir), on="claim_id", how="inner").join(lines, "portfolio", "left")
+              .select("claim_id", "line_of_business", "pred_log", "pred").checkpoint())
+    draws = R.doubled_draws(claims, model["mu"], model["sigma"], trials, keep=["line_of_business"])
+    totals = R.materialize_totals(draws.groupBy("line_of_business", "trial").agg(
+        F.sum("loss").alias("total"), F.sum("loss_copy").alias("total_copy")))
+    points = claims.groupBy("line_of_business").agg(F.count(F.lit(1)).alias("added_claims"),
+                                                    F.sum("pred").alias("added_estimate"))
+    return R.mix_stress(totals, points, "line_of_business", levels)
+
+
 def own_model_risk(spark: SparkSession, tables_dir: str, trials: int = 10_000, levels=R.VAR_LEVELS,
                    out_dir: str | None = None) -> DataFrame:
     """Risk of the test claims as the library's own boosted model sees them: VaR, TVaR and capital
@@ -418,6 +435,27 @@ SELECT t.range::BIGINT AS trial, s.claim_id,
 FROM ({_SAMPLE}) s CROSS JOIN ({_CANDIDATE_MODEL}) m CROSS JOIN range(1, 10001) t
 """
 
+PORTFOLIO_MIX_STRESS_SQL = f"""
+WITH p AS (SELECT id AS claim_id, any_value(portfolio) AS portfolio FROM claim_records GROUP BY id),
+c AS (SELECT e.claim_id, line_of_business, pred, pred_log FROM ({ERRORS_SQL}) e JOIN p USING (claim_id)
+      LEFT JOIN portfolios USING (portfolio) WHERE model = 'candidate' AND split = 'test'),
+t AS (SELECT t.range AS trial, line_of_business,
+             sum(greatest(exp(pred_log + mu + sigma * {keyed_normal_sql('mc', 't.range', 'claim_id')}) - 1, 0)) AS total,
+             sum(greatest(exp(pred_log + mu + sigma * {keyed_normal_sql('mix', 't.range', 'claim_id')}) - 1, 0)) AS copy
+      FROM c CROSS JOIN ({_CANDIDATE_MODEL}) CROSS JOIN range(1, 1001) t GROUP BY ALL),
+b AS (SELECT trial, sum(total) AS book FROM t GROUP BY trial),
+s AS (SELECT line_of_business, book + copy AS total FROM t JOIN b USING (trial)),
+v AS (SELECT line_of_business, unnest([0.95, 0.99])::DOUBLE AS level, unnest(q) AS var
+      FROM (SELECT line_of_business, quantile_cont(total, [0.95, 0.99]) AS q FROM s GROUP BY ALL)),
+w AS (SELECT unnest([0.95, 0.99])::DOUBLE AS level, unnest(q) AS base FROM (SELECT quantile_cont(book, [0.95, 0.99]) AS q FROM b)),
+a AS (SELECT line_of_business, count(*) AS added_claims, sum(pred) AS added_estimate FROM c GROUP BY ALL)
+SELECT v.line_of_business, level, added_claims, added_estimate, var,
+       (SELECT avg(total) FROM s WHERE s.line_of_business IS NOT DISTINCT FROM v.line_of_business AND total >= var) AS tvar,
+       var - base - added_estimate AS added_buffer,
+       CASE WHEN added_estimate <> 0 THEN 100 * (var - base - added_estimate) / added_estimate END AS added_buffer_pct
+FROM v JOIN w USING (level) JOIN a ON a.line_of_business IS NOT DISTINCT FROM v.line_of_business
+"""
+
 _ENTRY_SPLIT = f"""
 SELECT id, cont1, ln(1 + loss) AS log_loss,
        CASE WHEN row_number() OVER (ORDER BY u, id) <= ceil(count(*) OVER () / 5) THEN 'test' ELSE 'train' END AS split

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from claimrisk.operators import drift
 from claimrisk.operators import triage as U
+from claimrisk.operators.ranges import quantile_lines
 from claimrisk.plans.common import claims_run_folder, claims_work_folder, score_errors, valid_table
-from claimrisk.plans.training import split_metrics, boosted_bundle, linear_bundle, score_submissions
+from claimrisk.plans.training import split_metrics, boosted_bundle, linear_bundle, own_model_scores, score_submissions
 from claimrisk.plans.preparation import prepared_claims
 from claimrisk.schemas import CAT_COLUMNS, INTAKE_CONT_COLUMNS
 from claimrisk.session import ensure_checkpoint_dir, input_fingerprint
 from claimrisk.sources.claims_table import compact, merge_submissions, read_current
+from claimrisk.sources.reports import write_reports
 from claimrisk.sources.tables import packed_intake, read_table, table_path
 
 
@@ -66,6 +68,26 @@ def batch_severity_scoring(spark: SparkSession, tables_dir: str, out_dir: str |
     return spark.read.parquet(f"{out}/scored_claims")
 
 
+def severity_ranges(spark: SparkSession, tables_dir: str, levels=(0.05, 0.95), out_dir: str | None = None) -> DataFrame:
+    """A 90 % range around the predicted severity of every new claim, which can widen with its size.
+
+    Two lines over the prediction are fitted to the saved model's test claims in log space. Reports
+    them with the percent of those claims inside their range."""
+    out = out_dir or claims_run_folder(spark, tables_dir, "severity_ranges")
+    tested = (own_model_scores(spark, tables_dir).where("model = 'boosted' and split = 'test'")
+              .select("pred_log", F.log1p("actual").alias("log_loss")).checkpoint())
+    lines = quantile_lines(tested, "pred_log", "log_loss", levels)
+    ends = [F.lit(a) + F.lit(b) * F.col("pred_log") for a, b in lines]
+    lower, upper = F.least(*ends), F.greatest(*ends)
+    inside = F.lit(100.0) * F.avg(F.col("log_loss").between(lower, upper).cast("double"))
+    fitted = F.array(*[F.struct(F.lit(q).alias("level"), F.lit(a).alias("intercept"), F.lit(b).alias("slope"))
+                       for q, (a, b) in zip(levels, lines)])
+    write_reports(tested.agg(F.count(F.lit(1)).alias("n_claims"), inside.alias("inside_pct"))
+                  .withColumns({"lines": fitted, "report": F.lit("severity_ranges")}), f"{out}/report", "report")
+    return _scored_current(spark, tables_dir, boosted_bundle(spark, tables_dir)).select(
+        "claim_id", "pred", F.expm1(lower).alias("lower"), F.expm1(upper).alias("upper"))
+
+
 def open_claims_upsert(spark: SparkSession, tables_dir: str, batches: int = 4, table: str | None = None) -> DataFrame:
     """Merge claim_intake into the current-state table in ``batches`` arrival batches (by
     received_at), creating the table when absent; returns the merged table.

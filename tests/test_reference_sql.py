@@ -62,6 +62,7 @@ CASES = [
     (simulation.scenario_table, simulation.SCENARIO_TABLE_SQL),
     (simulation.exceedance_curve, simulation.EXCEEDANCE_CURVE_SQL),
     (simulation.convergence_trace, simulation.CONVERGENCE_TRACE_SQL),
+    (simulation.portfolio_mix_stress, simulation.PORTFOLIO_MIX_STRESS_SQL),
     (simulation.reserve_plan, simulation.RESERVE_PLAN_SQL),
     (triage.route_claims, triage.ROUTE_CLAIMS_SQL),
     (evaluation.metrics_by_portfolio, evaluation.METRICS_BY_PORTFOLIO_SQL),
