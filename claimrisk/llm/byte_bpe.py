@@ -37,6 +37,12 @@ PAIR_ENTRIES = 500_000
 MATCH_ENTRIES = 200_000
 
 
+def read_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """The content of a rank file: one base64 token and its rank per line."""
+    lines = (line.split() for line in rank_file.splitlines() if line.strip())
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
 class Vocabulary:
     """Token ranks with, for each token, the two parts it was merged from."""
 
@@ -53,9 +59,7 @@ class Vocabulary:
 
     @classmethod
     def parse(cls, rank_file: bytes) -> Vocabulary:
-        """Read the content of a rank file: one base64 token and its rank per line."""
-        lines = (line.split() for line in rank_file.splitlines() if line.strip())
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines})
+        return cls(read_ranks(rank_file))
 
     def _parts(self, token: bytes) -> tuple[int, int] | None:
         """The last merge that makes ``token`` from its bytes."""
@@ -202,10 +206,14 @@ def _vocabulary(rank_file: bytes) -> Vocabulary:
 
 
 def text_counter(rank_file: str) -> Callable[[list[str]], Iterator[int]]:
-    """A function that counts the tokens of each text in a list, for small samples."""
+    """A function that counts the tokens of each text in a list, for small samples.
+
+    It leaves them to tiktoken, which needs far less memory than a ``Vocabulary``.
+    """
     with open(rank_file, "rb") as f:
-        codec = TextCodec(Vocabulary.parse(f.read()))
-    return lambda texts: (len(ids) // 4 for ids in codec.encode(pa.array(texts, pa.string())))
+        ranks = read_ranks(f.read())
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return lambda texts: (len(encoding.encode_ordinary(text)) for text in texts)
 
 
 def encode_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -34,7 +34,7 @@ def library_lengths(tokenizer_json: str) -> Callable[[list[bytes]], Iterator[tup
 def text_counter(tokenizer_file: str) -> Callable[[list[str]], Iterator[int]]:
     """A function that counts the tokens of each text in a list, for small samples."""
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    return lambda texts: (len(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+    return lambda texts: (len(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts)
 
 
 def frequent_lengths(tokenizer_json: str) -> tuple[str, bytes]:
