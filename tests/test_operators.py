@@ -263,3 +263,22 @@ def test_boosted_trees_beat_least_squares_on_planted_nonlinear_data(spark):
         s = score(model, test, ["id", "log_loss"]).select(F.avg(F.abs(F.col("log_loss") - F.col("pred_log")))).first()
         return s[0]
     assert mae(fit_boosted(train, settings=BoostedSettings(trees=20))) < 0.8 * mae(fit_linear(train))
+
+
+def test_series_of_normals_equals_the_expression(spark):
+    """Numbers of one to three digits, a missing key, and a text longer than one block of the digest."""
+    from claimrisk.functions.keyed import SeriesOfNormals, keyed_normal
+    series = SeriesOfNormals("mc", 120, 7)
+    keys = ["5", "-9223372036854775808", None, "k" * 60]
+    rows = (spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "i int, k string")
+            .crossJoin(spark.range(1, 121).withColumnRenamed("id", "t")).select("i", "t", keyed_normal("mc", "t", "k", seed=7).alias("z")))
+    found = [series(k) for k in keys]
+    assert all(r.z == pytest.approx(found[r.i][r.t - 1], rel=1e-9, abs=1e-12) for r in rows.collect())
+
+
+def test_draws_for_totals_are_the_same_draws(spark):
+    portfolio = spark.createDataFrame([(1, 7.5, "a"), (22, 8.0, None), (333, None, "b")], "claim_id long, pred_log double, portfolio string")
+    draws = [R.simulate_loss_draws(portfolio, 0.1, 0.6, trials=105, keep=["portfolio"], for_totals=bulk) for bulk in (False, True)]
+    one, other = (sorted(map(tuple, d.collect()), key=lambda r: r[:2]) for d in draws)
+    assert draws[0].dtypes == draws[1].dtypes and len(one) == 315 and [r[:3] for r in one] == [r[:3] for r in other]
+    assert [r[3] for r in one] == pytest.approx([r[3] for r in other], rel=1e-9)
