@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from claimrisk.operators import boosting
 from claimrisk.operators.boosting import BoostedModel, BoostedSettings, fit_ensembles, held_out_predictions
 from claimrisk.plans import training
 
@@ -83,3 +84,24 @@ def test_boosted_beats_the_baseline_on_test_claims(spark, data_root, scale):
     tables = f"{data_root}/{scale}"
     mae = lambda job: job(spark, tables).where("split = 'test'").first()["mae"]
     assert mae(training.boosted_training) < mae(training.baseline_training)
+
+
+def test_shared_columns_keep_every_bin():
+    rng = np.random.default_rng(5)
+    widths = np.array([2, 700, 3, 1, 2, 40, 9])
+    rows, layout = np.column_stack([rng.integers(0, w, 300) for w in widths]).astype(float), boosting._Layout.of(widths)
+    codes = layout.encode(rows, [np.arange(w - 1) + 0.5 for w in widths])
+    assert codes.shape[1] < len(widths)
+    bins = np.column_stack([layout.bins[f, codes[:, c]] for f, c in enumerate(layout.column)])
+    assert np.array_equal(bins, rows + layout.offsets[:-1])
+    sums = layout.by_bin([np.bincount(codes[:, c], minlength=n)[None] for c, n in enumerate(layout.codes)])
+    assert np.array_equal(sums[0], np.bincount(bins.ravel().astype(int), minlength=widths.sum()))
+
+
+def test_sums_of_several_tasks_are_merged(spark, monkeypatch):
+    x, y = _data()
+    settings = [BoostedSettings(trees=6, depth=3), BoostedSettings(trees=3, depth=2, leave_out=1)]
+    one = fit_ensembles(_table(spark, x, y), settings, "y", fold=F.col("fold"))
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 50)
+    many = fit_ensembles(_table(spark, x, y).repartition(7), settings, "y", fold=F.col("fold"))
+    assert all(np.allclose(a.predict(x), b.predict(x)) for a, b in zip(one, many))
