@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from claimrisk.llm import licenses, mixing, quality, sharding, similar_texts, token_counts
+from claimrisk.llm import byte_bpe, jobs, licenses, mixing, quality, sharding, similar_texts, token_counts
 from claimrisk.llm.components import components
 from claimrisk.llm.words import LOWER, powers, text_blocks
 
@@ -209,23 +209,40 @@ def test_tokens_are_estimated_by_language(spark):
     rows = [(i, lang, letter * (10 * (1 + i % 7))) for i in range(900)
             for lang, letter in [(["aa", "bb", None][i % 3], "abc"[i % 3])]] + [(900, "aa", None), (901, "bb", "")]
     table = spark.createDataFrame(rows, "doc_id long, lang string, text string")
-    count = lambda texts: [len(t) // {"a": 1, "b": 2, "c": 5}[t[0]] for t in texts]
-    per_byte = mixing.tokens_per_byte(table, count)
-    for r in table.select("*", mixing.tokens("text", per_byte).alias("tokens")).collect():
+    count = F.udf(lambda t: len(t) // {"a": 1, "b": 2, "c": 5}[t[0]] if t else 0, "long")
+    for r in table.select("*", mixing.tokens("text", count).alias("tokens")).collect():
         assert r.tokens == len(r.text or "") // rates[r.lang]
     none = table.limit(0)
-    assert none.select(mixing.tokens("text", mixing.tokens_per_byte(none, count))).count() == 0
+    assert none.select(mixing.tokens("text", count)).count() == 0
 
 
 def test_language_shares_of_real_tokens(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    per_byte = mixing.tokens_per_byte(docs, token_counts.text_counter(tokenizer))
+    count = token_counts.text_counter(spark, tokenizer)
     shares = (token_counts.count_tokens(docs, tokenizer).join(docs.select("doc_id", "lang", "text"), "doc_id")
-              .groupBy("lang").agg(F.sum("n_tokens").alias("real"), F.sum(mixing.tokens("text", per_byte)).alias("estimated"))
+              .groupBy("lang").agg(F.sum("n_tokens").alias("real"), F.sum(mixing.tokens("text", count)).alias("counted"))
               .toPandas())
-    real, estimated = (shares[c] / shares[c].sum() for c in ("real", "estimated"))
-    assert (abs(estimated / real - 1) < 0.01).all()
+    assert (shares["counted"] == shares["real"]).all() and shares["real"].gt(0).all()
+
+
+def test_a_mix_weighs_every_text_by_its_own_tokens(spark):
+    """Texts of one language and equal bytes may hold very different numbers of tokens."""
+    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    texts = ["the people of the house " * 20, "q7#Zx9!kW2@vB4%jN8^mH5&x" * 20, "", None]  # made-up text
+    docs = spark.createDataFrame([(i, "en", text) for i, text in enumerate(texts)], "doc_id long, lang string, text string")
+    counted = docs.select("doc_id", mixing.tokens("text", byte_bpe.text_counter(spark, rank_file))).collect()
+    encoded = byte_bpe.encode_documents(docs, rank_file).select("doc_id", "n_tokens").collect()
+    assert sorted(map(tuple, counted)) == sorted(map(tuple, encoded))
+    assert dict(map(tuple, counted))[1] > 2 * dict(map(tuple, counted))[0]
+
+
+def test_a_mix_without_tokenizer_counts_every_text(spark, tmp_path):
+    cases = {"the people, of 1999!": 6, "a" * 400: 1, "it's  x": 4, "?!? ?!?": 2, "": 0, None: 0}  # made-up texts
+    rows = [(i, text, "web", "en", 0) for i, text in enumerate(cases)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert {r.doc_id: r.tokens for r in jobs.document_mix(spark, str(tmp_path)).collect()} == dict(enumerate(cases.values()))
 
 
 def test_drawing_keeps_clashing_columns(docs):
