@@ -30,7 +30,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Draw documents so that sources, languages and topics meet their target shares."""
-    return mixing.draw_documents(docs)
+    return mixing.draw_documents(docs, count=byte_bpe.text_counter(spark, _rank_file()))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
