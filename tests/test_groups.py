@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from claimrisk.functions.joins import one_per_key
 from claimrisk.functions.quantiles import quantile_columns
 from claimrisk.operators import evaluate, features, profile, risk
 
@@ -53,3 +54,11 @@ def test_overview_reports_the_stored_columns(spark, scratch_dir):
     roles = [(r["column_name"], r["position"], r["role"]) for r in preparation.feature_roles(spark, scratch_dir).collect()]
     assert roles == [("id", 1, "key"), ("extra", 2, "categorical"), ("loss", 3, "target"), ("n", 4, "numeric")]
     assert sum(r["n_columns"] for r in profiling.table_overview(spark, scratch_dir).collect()) == 4
+
+
+def test_one_row_per_key_without_sorting_the_others(spark):
+    rows = [(i % 90 or None, [str(i % 90)] * 3) for i in range(100)] + [(500, ["x"])]
+    found = one_per_key(spark.createDataFrame(rows, "id long, names array<string>"), "id")
+    assert sorted((r.id or 0, r.names[0]) for r in found.collect()) == [(i, str(i)) for i in range(90)] + [(500, "x")]
+    unique = one_per_key(spark.range(5).withColumn("names", F.array(F.lit("x"))), "id")
+    assert unique.count() == 5 and "Sort" not in unique._jdf.queryExecution().toString()
