@@ -110,3 +110,11 @@ def test_risk_report_is_consistent(spark, small):
     assert m[("buffer_pct", 0.95)] == pytest.approx(100 * (m[("var", 0.95)] - point) / point)
     assert 0 <= m[("coverage_pct", None)] <= 100
     assert not math.isnan(m[("sigma", None)])
+
+
+def test_each_split_is_written_on_its_own(spark, small, scratch_dir):
+    one = spark.read.parquet(f"{small}/claim_records.parquet").where("loss > 0").limit(1)
+    one.write.parquet(f"{scratch_dir}/claim_records.parquet")
+    prepared = preparation.claims_preparation(spark, scratch_dir, f"{scratch_dir}/out")
+    assert [r.split for r in prepared.collect()] == ["test"]
+    assert spark.read.parquet(f"{scratch_dir}/out/splits/split=train").count() == 0
