@@ -73,5 +73,27 @@ def test_words_of_equal_hash_are_told_apart():
     assert ids[0] == ids[2] and ids[1] == ids[4] and len(set(ids)) == 3
 
 
+def test_fingerprints_are_sent_in_four_bytes_each():
+    values = np.random.default_rng(3).integers(0, 1 << C.FINGERPRINT_BITS, 400_000, dtype=np.uint64)
+    values = np.concatenate([values, values[:1000]])
+    found, counts = C.add_up(values, np.ones(len(values), np.uint8), 30)
+    want = np.unique(values, return_counts=True)
+    assert (found == want[0]).all() and (counts == want[1]).all()
+    rows = C.pack(found, counts)
+    assert rows.nbytes < 4.2 * len(found)
+    again = [(part << C.PACKED_BITS) + C.unpack(rest).astype(np.int64)
+             for part, rest in zip(rows["part"].to_pylist(), rows["rest"].to_pylist())]
+    assert (np.concatenate(again) == found).all() and b"".join(rows["counts"].to_pylist()) == counts.tobytes()
+
+
+@pytest.mark.parametrize("min_count", [30, 300])
+def test_runs_are_counted_over_all_tasks(spark, monkeypatch, min_count):
+    monkeypatch.setattr(C, "GATHERED", 1)
+    rows = [(i, "red tape" if i % 2 else "blue tape", "en", None) for i in range(1, 2 * min_count)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(7)
+    got = {(r.phrase, r.a) for r in C.frequent_phrases(docs, min_count).where("size > 0").collect()}
+    assert got == {("red tape", min_count), ("red", min_count), ("tape", 2 * min_count - 1)}
+
+
 def test_no_rows(spark):
     assert C.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
